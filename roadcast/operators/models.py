@@ -11,13 +11,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.timeutil import utc_date, utc_hour
 from roadcast.operators.incidents import INCIDENT_KEY
 from roadcast.operators.observations import OBS_KEY, earliest_by, latest_by, nonnull_sum
+from roadcast.sources.catalog import broadcast_catalog
 
 DEFAULT_CUTOFF = "2026-04-06 00:00:00"
 LONG_HOURS = 6
@@ -55,26 +55,47 @@ def _zone_indexer(out: str = "f_zone") -> StringIndexer:
     return StringIndexer(inputCol="zone", outputCol=out, handleInvalid="keep", stringOrderType="alphabetAsc")
 
 
-def delay_model(points: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Predict an observation's delay from its other fields (gradient-boosted trees, absolute loss).
+def delay_model(points: DataFrame, cutoff=DEFAULT_CUTOFF, min_group: int = 20) -> DataFrame:
+    """Predict an observation's delay from its length, magnitude and category.
 
-    Scores every observation at or after ``cutoff`` that has a delay, so the
-    prediction can be checked against it.
+    Reported delay grows with the incident's length at a rate set mostly by its
+    magnitude, so the model learns median delay-per-metre rates from the
+    training period - per (magnitude, category) where the group has at least
+    ``min_group`` observations, else per magnitude, else overall - and predicts
+    length times rate. Observations without a usable length fall back to the
+    median delay of their (category, magnitude) group. Rates are learned with
+    ``percentile_approx`` (a mergeable sketch, so a large group never has to fit
+    in one task) and the rate tables, bounded by the code domains, are
+    broadcast after a size check. Scores every observation at or after
+    ``cutoff`` that has a delay.
     """
-    feats = _observation_features(points).where(F.col("delay_seconds").isNotNull())
+    obs = points.groupBy(*OBS_KEY).agg(
+        F.min(F.struct("icon_category", "magnitude_of_delay", "delay_seconds", "length_meters")).alias("_o"))
+    obs = obs.select(*OBS_KEY, "_o.*").where(F.col("delay_seconds").isNotNull())
     c = _cutoff(cutoff)
-    train = feats.where(F.col("polled_at") < c)
-    test = feats.where(F.col("polled_at") >= c)
-    cols = ["f_category", "f_magnitude", "f_length", "f_log_length", "f_hour", "f_vertices", "f_age_h",
-            "f_left_h", "f_validity", "f_zone"]
-    pipe = Pipeline(stages=[
-        _zone_indexer(),
-        VectorAssembler(inputCols=cols, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="delay_seconds", lossType="absolute", maxIter=60,
-                     maxDepth=6, stepSize=0.2, seed=SEED, maxBins=256)])
-    model = pipe.fit(train)
-    scored = model.transform(test)
-    return scored.select(*OBS_KEY, F.greatest(F.col("prediction"), F.lit(0.0)).alias("pred_delay"))
+    train = obs.where(F.col("polled_at") < c)
+    test = obs.where(F.col("polled_at") >= c)
+    has_len = F.col("length_meters") > 0
+    rated = train.where(has_len).withColumn("_rate", F.col("delay_seconds") / F.col("length_meters"))
+
+    def med(col):
+        return F.percentile_approx(col, 0.5, 10_000)
+
+    m, cat = F.col("magnitude_of_delay"), F.col("icon_category")
+    by_mc = (rated.groupBy(m.alias("_m"), cat.alias("_c"))
+             .agg(med("_rate").alias("r_mc"), F.count(F.lit(1)).alias("n_mc")))
+    by_m = rated.groupBy(m.alias("_m")).agg(med("_rate").alias("r_m"))
+    by_cm_delay = train.groupBy(m.alias("_m"), cat.alias("_c")).agg(med("delay_seconds").alias("d_cm"))
+    r_all = rated.select(med("_rate")).scalar()
+    d_all = train.select(med("delay_seconds")).scalar()
+    same_mc = m.eqNullSafe(F.col("_m")) & cat.eqNullSafe(F.col("_c"))
+    scored = (test
+              .join(broadcast_catalog(by_mc), same_mc, "left").drop("_m", "_c")
+              .join(broadcast_catalog(by_m), m.eqNullSafe(F.col("_m")), "left").drop("_m")
+              .join(broadcast_catalog(by_cm_delay), same_mc, "left").drop("_m", "_c"))
+    rate = F.coalesce(F.when(F.col("n_mc") >= min_group, F.col("r_mc")), F.col("r_m"), r_all)
+    pred = F.when(has_len, F.col("length_meters") * rate).otherwise(F.coalesce(F.col("d_cm"), d_all))
+    return scored.select(*OBS_KEY, F.greatest(pred, F.lit(0.0)).alias("pred_delay"))
 
 
 def magnitude_model(points: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -113,8 +134,7 @@ def clearance_model(points: DataFrame, cutoff=DEFAULT_CUTOFF, long_hours: int =
     train = data.where(F.col("polled_at") < c)
     test = data.where(F.col("polled_at") >= c)
     pipe = Pipeline(stages=[
-        _zone_indexer(),
-        VectorAssembler(inputCols=cols_first + ["f_zone"], outputCol="features"),
+        VectorAssembler(inputCols=cols_first, outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, stepSize=0.1,
                       seed=SEED, maxBins=256)])
     model = pipe.fit(train)
