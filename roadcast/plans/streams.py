@@ -145,6 +145,12 @@ def run_stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1 hour",
                             lateness_seconds: int = 6 * 3600) -> DataFrame:
+    """Hourly zone totals on the topic stream, late records routed aside.
+
+    Finalized windows are appended once to ``out/summary``; excluded late
+    records go to ``out/late``; the returned table is the live summary, which
+    also covers windows still open when the input ends.
+    """
     run = _Run(spark, "stream_zone_summary")
     zones = _zones(spark, data_dir)
     records = _records_stream(spark, data_dir, run)
@@ -154,8 +160,13 @@ def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1
                   run.checkpoint("summary"), "append", path=summary_path)
     q2 = M._start(M.late_records_stream(records, zones, lateness_seconds), "late_records",
                   run.checkpoint("late"), "append", path=late_path)
-    Z.await_all([q1, q2])
-    return spark.read.parquet(summary_path)
+    # the live table also holds windows that are still open when the input ends
+    live = M.UpsertTable(os.path.join(run.out, "live"), ["zone", "window_start"])
+    q3 = M._start(M.zone_summary_stream(records, zones, window, lateness_seconds), "zone_summary_live",
+                  run.checkpoint("live"), "update", sink=live)
+    Z.await_all([q1, q2, q3])
+    return live.read(spark).select("zone", "window_start", "window_end", "n_observations", "total_delay",
+                                   "max_magnitude")
 
 
 def run_stream_outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
