@@ -44,17 +44,36 @@ def catalog_records(messages: DataFrame, zones: DataFrame, dedupe: bool = True)
     return recs.withColumn("polled_at", record_polled_at())
 
 
-def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+class RecordDecoder:
+    """The decode expressions, built once and reusable across many plans (one per zone stream).
+
+    Fields are first pulled out of each element as variants (one ``variant_get``
+    per field), then typed from those columns, which keeps the expression trees
+    small and evaluates each path once.
+    """
+
+    def __init__(self) -> None:
+        self.polled_at = record_polled_at().alias("polled_at")
+        self.elements = F.posexplode(J.message_elements(F.col("value"))).alias("item_pos", "_el")
+        self.keep_object = J.is_object(F.col("_el"))
+        self.members = [J.member(F.col("_el"), name).alias(f"_f_{name}") for name in J.FLAT_NAMES]
+        self.typed = [J.typed_value(F.col(f"_f_{name}"), kind).alias(name) for name, _, kind in J.INCIDENT_FIELDS]
+        self.item_pos = F.col("item_pos").cast("int").alias("item_pos")
+
+    def decode(self, records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+        df = records.select(*keep, "zone", "polled_at", self.elements).where(self.keep_object)
+        df = df.select(*keep, "zone", "polled_at", self.item_pos, *self.members)
+        return df.select(*keep, "zone", "polled_at", "item_pos", *self.typed)
+
+
+def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset"),
+                   decoder: RecordDecoder | None = None) -> DataFrame:
     """Typed incidents of records that already carry ``zone`` and ``polled_at``.
 
     Arrays give their elements by position (non-object elements keep their
     position and are skipped); a lone object is position 0.
     """
-    df = records.select(*keep, "zone", "polled_at",
-                        F.posexplode(J.message_elements(F.col("value"))).alias("item_pos", "_el"))
-    df = df.where(J.is_object(F.col("_el")))
-    return df.select(*keep, "zone", "polled_at", F.col("item_pos").cast("int").alias("item_pos"),
-                     *J.typed_from_flat_record(F.col("_el")))
+    return (decoder or RecordDecoder()).decode(records, keep)
 
 
 def message_incidents(messages: DataFrame, zones: DataFrame) -> DataFrame:

@@ -70,6 +70,28 @@ def kafka_writer(records: DataFrame, bootstrap_servers: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
 
 
+RECORD_SCHEMA = StructType([f for f in TOPIC_SCHEMA.fields if f.name != "topic"])
+
+
+def topic_folders(spark: SparkSession, topics_dir: str) -> dict[str, str]:
+    """Topic name to its partition folder in a file-backed topic folder (one entry per topic)."""
+    try:
+        files = spark.read.schema(TOPIC_SCHEMA).parquet(topics_dir).select(
+            "topic", F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("folder"))
+        return {r["topic"]: r["folder"] for r in files.distinct().collect() if r["topic"] is not None}
+    except AnalysisException:
+        return {}
+
+
+def read_topic_folder_stream(spark: SparkSession, folder: str, topic: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one topic's partition folder only (its listing and scans never touch other topics)."""
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder).withColumn("topic", F.lit(topic))
+
+
 def existing_topics(spark: SparkSession, topics_dir: str) -> set[str]:
     """Topics present in a file-backed topic folder (at most one per catalog zone plus strays)."""
     try:
