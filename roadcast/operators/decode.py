@@ -16,6 +16,11 @@ from roadcast.functions.timeutil import iso_instant
 from roadcast.sources.catalog import broadcast_catalog, topic_zones
 
 RECORD_KEY = ["topic", "partition", "offset"]
+# Schema of a zone table row.
+POINT_SCHEMA = ("zone string, polled_at timestamp, item_pos int, type string, incident_id string, "
+                "icon_category int, magnitude_of_delay int, start_time timestamp, end_time timestamp, "
+                "from_location string, to_location string, length_meters double, delay_seconds double, "
+                "time_validity string, geometry_type string, point_index int, longitude double, latitude double")
 POINT_COLUMNS = ["zone", "polled_at", "item_pos", *J.SCALAR_NAMES, "point_index", "longitude", "latitude"]
 # Broker limit on one message, in bytes.
 DEFAULT_MESSAGE_LIMIT = 1_000_000
