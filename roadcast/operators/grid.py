@@ -53,8 +53,7 @@ def congestion_hotspots(points: DataFrame, cell_degrees: float = DEFAULT_CELL, k
     oc = _observation_cells(points, cell_degrees)
     cells = oc.groupBy("zone", "cell_x", "cell_y").agg(
         F.count(F.lit(1)).alias("n_observations"), nonnull_sum("delay_seconds").alias("total_delay"))
-    ranked = top_k(cells, ["zone"], [F.desc("total_delay"), F.asc("cell_x"), F.asc("cell_y")], k,
-                   salt_by=["cell_x", "cell_y"])
+    ranked = top_k(cells, ["zone"], [F.desc("total_delay"), F.asc("cell_x"), F.asc("cell_y")], k)
     return ranked.select("zone", "cell_x", "cell_y", "n_observations", "total_delay", "rank")
 
 
@@ -132,7 +131,7 @@ def hotspot_kmeans(points: DataFrame, k: int = 5, iterations: int = 20, toleranc
     """
     centres = _checkpointed(line_centres(points).withColumn("_h", F.xxhash64(*OBS_KEY)))
     seeds = top_k(centres, ["zone"], [F.asc("_h"), F.asc("polled_at"), F.asc("item_pos")], k,
-                  rank_name="cluster", salt_by=OBS_KEY)
+                  rank_name="cluster")
     cent = _checkpointed(seeds.select("zone", "cluster", F.col("x").alias("cx"), F.col("y").alias("cy")))
 
     def assign(cent_df: DataFrame) -> DataFrame:

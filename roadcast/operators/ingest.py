@@ -43,11 +43,13 @@ def with_outcome(responses: DataFrame) -> DataFrame:
 def poll_outcomes(responses: DataFrame) -> DataFrame:
     """Distinct fetches with outcome and kept/rejected item counts (no message text)."""
     df = with_outcome(distinct_fetches(responses))
-    kept = F.size(F.filter("items", J.item_is_kept))
+    df = df.select("fetch_id", "zone", "polled_at", "landed_at", "outcome", F.size("items").alias("_n"),
+                   F.size(F.filter("items", J.item_is_kept)).alias("_k"))
     return df.select(
         "fetch_id", "zone", "polled_at", "landed_at", "outcome",
-        F.when(F.col("items").isNull(), 0).otherwise(kept).cast("int").alias("n_formatted"),
-        F.when(F.col("items").isNull(), 0).otherwise(F.size("items") - kept).cast("int").alias("n_rejected"))
+        F.when(F.col("_n").isNull() | (F.col("_n") < 0), 0).otherwise(F.col("_k")).cast("int").alias("n_formatted"),
+        F.when(F.col("_n").isNull() | (F.col("_n") < 0), 0).otherwise(F.col("_n") - F.col("_k")).cast("int")
+        .alias("n_rejected"))
 
 
 def _zone_topics(zones: DataFrame) -> DataFrame:
@@ -61,12 +63,13 @@ def poll_ingest(responses: DataFrame, zones: DataFrame) -> DataFrame:
     zone's failures never affect another zone's messages.
     """
     df = with_outcome(distinct_fetches(responses))
-    kept = F.filter("items", J.item_is_kept)
-    value = F.to_json(F.transform(kept, J.flat_record), {"ignoreNullFields": "false"})
+    df = df.select("fetch_id", "zone", "polled_at", "outcome", F.size("items").alias("_n"),
+                   F.filter("items", J.item_is_kept).alias("_kept"))
+    value = F.to_json(F.transform("_kept", J.flat_record), {"ignoreNullFields": "false"})
     out = df.select(
         "fetch_id", "zone", "polled_at", "outcome",
-        F.when(F.col("items").isNull(), 0).otherwise(F.size(kept)).cast("int").alias("n_formatted"),
-        F.when(F.col("items").isNull(), 0).otherwise(F.size("items") - F.size(kept)).cast("int")
+        F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_kept")).cast("int").alias("n_formatted"),
+        F.when(F.col("_kept").isNull(), 0).otherwise(F.col("_n") - F.size("_kept")).cast("int")
         .alias("n_rejected"),
         F.coalesce(value, F.lit("[]")).alias("value"))
     out = out.join(_zone_topics(zones), "zone", "left")

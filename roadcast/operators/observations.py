@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from roadcast.functions.incident_json import SCALAR_NAMES
 
 OBS_KEY = ["zone", "polled_at", "item_pos"]
-# Salt buckets used to pre-reduce top-k groups before the final per-group ranking.
-TOP_K_SALT = 32
 
 
 def observations(points: DataFrame, columns=SCALAR_NAMES) -> DataFrame:
@@ -51,20 +49,16 @@ def earliest_by(df: DataFrame, keys: list[str], order: list[str], columns: list[
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_b." + c).alias(c) for c in order + rest])
 
 
-def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, rank_name: str = "rank",
-          salt_by: list[str] | None = None) -> DataFrame:
+def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, with their 1-based rank.
 
-    Rows are first ranked within (group, salt) buckets and cut to ``k`` there, so
-    a group holding a large share of all rows is spread over ``TOP_K_SALT`` tasks
-    and only ``k`` rows per bucket reach the final per-group ranking.
+    Written as ``row_number() <= k`` so Spark plans a partial ``WindowGroupLimit``
+    before the shuffle: every map task keeps only its best ``k`` rows per group,
+    and a group holding a large share of all rows reaches the final ranking as
+    at most ``k`` rows per map task.
     """
-    salt_cols = salt_by or df.columns
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(TOP_K_SALT)))
-    w1 = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    pre = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(*keys).orderBy(*order)
-    return pre.withColumn(rank_name, F.row_number().over(w2).cast("int")).where(F.col(rank_name) <= k)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
 
 
 def nonnull_sum(c: str) -> Column:
