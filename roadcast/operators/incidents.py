@@ -92,6 +92,46 @@ def incident_scd2(points: DataFrame) -> DataFrame:
     return out.select(*INCIDENT_KEY, "version", "valid_from", "valid_to", "is_current", *TRACKED)
 
 
+def merge_scd2(dimension: DataFrame, points: DataFrame) -> DataFrame:
+    """Merge newer observations into an existing versioned dimension, closing superseded versions.
+
+    Each incident's current version seeds the change detection over its new
+    observations (those polled after the version opened); new versions continue
+    its numbering and the old current version gets ``valid_to`` and loses
+    ``is_current``. Untouched incidents and closed history pass through. An
+    observation older than an incident's current version cannot be merged this
+    way; rebuild with ``incident_scd2`` for back-dated data.
+    """
+    cur = dimension.where(F.col("is_current"))
+    obs = _with_id(observations(points, ["incident_id", *TRACKED]))
+    obs = obs.join(cur.select(*INCIDENT_KEY, F.col("valid_from").alias("_cur_from")), INCIDENT_KEY, "left")
+    obs = obs.where(F.col("_cur_from").isNull() | (F.col("polled_at") > F.col("_cur_from"))).drop("_cur_from")
+    seeds = cur.select(*INCIDENT_KEY, F.col("valid_from").alias("polled_at"), F.lit(-1).alias("item_pos"),
+                       *TRACKED, F.col("version").alias("_base"), F.lit(True).alias("_seed"))
+    rows = obs.withColumn("_base", F.lit(0)).withColumn("_seed", F.lit(False)).unionByName(seeds)
+    w = Window.partitionBy(*INCIDENT_KEY).orderBy("polled_at", "item_pos")
+    same = F.lit(True)
+    for c in TRACKED:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    rows = rows.withColumn("_new", (F.row_number().over(w) == 1) | ~same)
+    rows = rows.withColumn("_base", F.max("_base").over(Window.partitionBy(*INCIDENT_KEY)))
+    starts = rows.where(F.col("_new") | F.col("_seed"))
+    starts = starts.withColumn("_k", F.sum(F.when(F.col("_new") & ~F.col("_seed"), 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = starts.withColumn("version", (F.col("_base") + F.col("_k")).cast("int"))
+    wv = Window.partitionBy(*INCIDENT_KEY).orderBy("version")
+    fresh = starts.select(*INCIDENT_KEY, "version", F.col("polled_at").alias("valid_from"),
+                          F.lead("polled_at").over(wv).alias("valid_to"), *TRACKED, "_seed")
+    fresh = fresh.withColumn("is_current", F.col("valid_to").isNull())
+    # a seed row is the existing current version: keep its own opening time and attributes
+    fresh = fresh.join(cur.select(*INCIDENT_KEY, "version", F.col("valid_from").alias("_vf")),
+                       [*INCIDENT_KEY, "version"], "left").withColumn(
+        "valid_from", F.coalesce(F.when(F.col("_seed"), F.col("_vf")), F.col("valid_from"))).drop("_vf", "_seed")
+    history = dimension.where(~F.col("is_current"))
+    cols = [*INCIDENT_KEY, "version", "valid_from", "valid_to", "is_current", *TRACKED]
+    return history.select(*cols).unionByName(fresh.select(*cols))
+
+
 def poll_diff(points: DataFrame) -> DataFrame:
     """Per poll of each zone, incidents new, cleared and continuing since the previous poll."""
     ids = points.select("zone", "polled_at", "incident_id").where(F.col("incident_id").isNotNull()).distinct()
