@@ -6,6 +6,8 @@ always a UTC hour, whatever the session time zone is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ def iso_instant(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))
 
 
+def utc_instant(value) -> Column:
+    """An instant parameter as a column: text without a zone is read as UTC, whatever the session zone.
+
+    Accepts a Column (returned as is), a datetime (naive values are taken as UTC) or text such as
+    ``2026-04-06 00:00:00`` or ``2026-04-06T00:00:00+02:00``.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
+    text = str(value).strip()
+    has_zone = text.endswith("Z") or (len(text) > 19 and text[-6] in "+-" and text[-3] == ":")
+    return F.lit(text if has_zone else text + "Z").cast("timestamp")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 UTC."""
     return F.unix_seconds(ts)

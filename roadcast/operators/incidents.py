@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.functions.timeutil import seconds_between, utc_date
+from roadcast.functions.timeutil import seconds_between, utc_date, utc_instant
 from roadcast.operators.observations import OBS_KEY, earliest_by, latest_by, observations
 
 INCIDENT_KEY = ["zone", "incident_id"]
@@ -48,10 +48,8 @@ def current_conditions(points: DataFrame, as_of) -> DataFrame:
     """
     if as_of is None:
         at = points.select(F.max("polled_at")).scalar()
-    elif isinstance(as_of, Column):
-        at = as_of
     else:
-        at = F.lit(as_of).cast("timestamp")
+        at = utc_instant(as_of)
     latest = latest_state(points, at)
     kept = latest.where(active_at(F.col("start_time"), F.col("end_time"), at))
     return kept.select("zone", "incident_id", "polled_at", "item_pos", *CURRENT_COLUMNS)

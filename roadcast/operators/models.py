@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.functions.timeutil import utc_date, utc_hour
+from roadcast.functions.timeutil import utc_date, utc_hour, utc_instant
 from roadcast.operators.incidents import INCIDENT_KEY
 from roadcast.operators.observations import OBS_KEY, earliest_by, latest_by, nonnull_sum
 from roadcast.sources.catalog import broadcast_catalog
@@ -25,7 +25,7 @@ SEED = 17
 
 
 def _cutoff(cutoff) -> Column:
-    return cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp")
+    return utc_instant(cutoff)
 
 
 def _observation_features(points: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.functions.timeutil import utc_date
+from roadcast.functions.timeutil import utc_date, utc_instant
 from roadcast.session import read_table, run_dir
 from roadcast.sources.topics import mirror_table, read_topic_stream
 from roadcast.streaming import ingest as SI
@@ -65,7 +65,7 @@ def run_points_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
     """Stop the zone streams at ``cut``, restart on the same checkpoints with everything, then once more."""
     run = _Run(spark, "points_resume")
     zones = _zones(spark, data_dir)
-    at = F.lit(cut).cast("timestamp")
+    at = utc_instant(cut)
     _land_topics(spark, data_dir, run, F.col("timestamp") < at)
     Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
     _land_topics(spark, data_dir, run, ~(F.col("timestamp") < at))
@@ -109,7 +109,7 @@ def run_ingest_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
     """Ingest landed responses as a stream, stopped at ``cut`` and restarted; return all published messages."""
     run = _Run(spark, "ingest_resume")
     zones = _zones(spark, data_dir)
-    at = F.lit(cut).cast("timestamp")
+    at = utc_instant(cut)
     _land_responses(spark, data_dir, run, F.col("landed_at") < at)
     SI.start_ingest_stream(spark, run.landing, zones, run.topics, run.checkpoint("ingest")).awaitTermination()
     _land_responses(spark, data_dir, run, ~(F.col("landed_at") < at))
