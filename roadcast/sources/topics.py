@@ -57,11 +57,13 @@ def read_topic_stream(spark: SparkSession, topics_dir: str, topic: str | None =
 def kafka_reader(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                  starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to Kafka topics (needs the Kafka connector on the classpath)."""
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", ",".join(topics))
-            .option("startingOffsets", starting_offsets)
-            .load())
+    records = (spark.readStream.format("kafka")
+               .option("kafka.bootstrap.servers", bootstrap_servers)
+               .option("subscribe", ",".join(topics))
+               .option("startingOffsets", starting_offsets)
+               .option("includeHeaders", "true")
+               .load())
+    return records.select(*TOPIC_COLUMNS)
 
 
 def kafka_writer(records: DataFrame, bootstrap_servers: str) -> None:
