@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.timeutil import seconds_between, utc_date, utc_instant
-from roadcast.operators.observations import OBS_KEY, earliest_by, latest_by, observations
+from roadcast.operators.observations import OBS_KEY, latest_by, observations
 
 INCIDENT_KEY = ["zone", "incident_id"]
 CURRENT_COLUMNS = ["icon_category", "magnitude_of_delay", "start_time", "end_time", "delay_seconds",
