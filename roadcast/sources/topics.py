@@ -92,12 +92,3 @@ def read_topic_folder_stream(spark: SparkSession, folder: str, topic: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).withColumn("topic", F.lit(topic))
-
-
-def existing_topics(spark: SparkSession, topics_dir: str) -> set[str]:
-    """Topics present in a file-backed topic folder (at most one per catalog zone plus strays)."""
-    try:
-        df = spark.read.schema(TOPIC_SCHEMA).parquet(topics_dir).select("topic").distinct()
-        return {r["topic"] for r in df.collect()}
-    except AnalysisException:
-        return set()
