@@ -170,6 +170,19 @@ def incident_episodes(points: DataFrame, gap_seconds: int = 6 * 3600) -> DataFra
         F.count(F.lit(1)).alias("n_polls"))
 
 
+def incident_reopen_rate(points: DataFrame, gap_seconds: int = 24 * 3600) -> DataFrame:
+    """Per zone, how many incidents reappear after being unseen for more than ``gap_seconds``.
+
+    Built on ``incident_episodes``: an incident with two or more episodes was
+    cleared and reported again. One row per zone with incidents, the number that
+    reopened and their share.
+    """
+    eps = incident_episodes(points, gap_seconds).groupBy(*INCIDENT_KEY).agg(F.max("episode").alias("_e"))
+    return eps.groupBy("zone").agg(
+        F.count(F.lit(1)).alias("n_incidents"), F.count(F.when(F.col("_e") >= 2, 1)).alias("n_reopened")).withColumn(
+        "reopen_share", F.col("n_reopened") / F.col("n_incidents"))
+
+
 def planned_works_calendar(points: DataFrame) -> DataFrame:
     """Announced future incidents per zone and UTC start day, from each incident's latest announcement."""
     df = points.where(F.col("incident_id").isNotNull() & (F.col("time_validity") == "future")

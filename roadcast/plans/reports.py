@@ -175,6 +175,14 @@ def run_location_pairs_top(spark, data_dir, k: int = 20):
     return analytics.location_pairs_top(_points(spark, data_dir), k)
 
 
+def run_stretch_delay_per_km(spark, data_dir):
+    return analytics.stretch_delay_per_km(_points(spark, data_dir))
+
+
+def run_incident_reopen_rate(spark, data_dir, gap_seconds: int = 24 * 3600):
+    return incidents.incident_reopen_rate(_points(spark, data_dir), gap_seconds)
+
+
 def run_magnitude_mix(spark, data_dir):
     return analytics.magnitude_mix(_points(spark, data_dir))
 
@@ -199,13 +207,20 @@ def run_delay_forecast(spark, data_dir, horizon_days: int = 7):
     return models.delay_forecast(_points(spark, data_dir), horizon_days)
 
 
-def run_incident_latest_merge(spark, data_dir):
-    """Upsert every topic observation into an (initially empty) current-incident table."""
+def run_incident_latest_merge(spark, data_dir, cut: str = "2026-03-15 00:00:00"):
+    """Upsert the topic observations into a current-incident table in two merges.
+
+    Observations polled from ``cut`` on are merged first and the older ones
+    after them, so older observations reach the table last and must not
+    overwrite newer ones; the result equals a single merge of everything.
+    """
+    from roadcast.functions.timeutil import utc_instant
     from roadcast.operators.decode import message_incidents
     obs = message_incidents(read_table(spark, data_dir, "messages"), _zones(spark, data_dir))
     obs = obs.where(F.col("incident_id").isNotNull()).select(
         "zone", "incident_id", "polled_at", "item_pos", "partition", "offset", "icon_category",
         "magnitude_of_delay", "start_time", "end_time", "delay_seconds", "length_meters", "time_validity")
-    merged = incidents.merge_latest(None, obs)
+    newer = F.col("polled_at") >= utc_instant(cut)
+    merged = incidents.merge_latest(incidents.merge_latest(None, obs.where(newer)), obs.where(~newer))
     return merged.select("zone", "incident_id", "polled_at", "item_pos", "icon_category", "magnitude_of_delay",
                          "start_time", "end_time", "delay_seconds", "length_meters", "time_validity")
