@@ -173,3 +173,30 @@ def test_stream_hotspots_hourly(spark, sf001):
     expected = cells.withColumn("rank", F.row_number().over(w)).where("rank <= 3").select(
         "zone", "window_start", "rank", "cell_x", "cell_y", "n_observations", "total_delay")
     assert_same(streams.run_stream_hotspots_hourly(spark, sf001), expected.toPandas())
+
+
+def test_monitors_across_many_micro_batches(spark, sf001):
+    """Records arriving over several micro-batches, repeats and out-of-order polls included."""
+    from roadcast.sources.topics import read_topic_stream
+    from roadcast.streaming import monitors as M
+
+    zones, messages, _ = tables(spark, sf001)
+    run = _Run(spark, "test_batches")
+    parts = messages.randomSplit([1.0] * 4, seed=11)
+    for part in parts + [parts[0]]:       # the first part is delivered twice
+        mirror_table(part.coalesce(1), run.topics)
+    records = read_topic_stream(spark, run.topics, max_files_per_trigger=1)
+    counts = M.UpsertTable(os.path.join(run.out, "counts"), ["zone", "polled_at", "item_pos"])
+    current = M.UpsertTable(os.path.join(run.out, "current"), ["zone", "incident_id"])
+    q1 = M._start(M.point_counts_stream(records, zones), "counts", run.checkpoint("counts"), "update", sink=counts)
+    q2 = M._start(M.current_conditions_stream(records, zones), "current", run.checkpoint("current"), "update",
+                  sink=current)
+    Z.await_all([q1, q2])
+    assert q1.lastProgress is not None and q1.lastProgress["batchId"] >= 3
+    pts = decode.topic_points(messages, zones)
+    expected = pts.groupBy("zone").agg(
+        F.countDistinct("polled_at", "item_pos").alias("n_observations"), F.count(F.lit(1)).alias("n_points"),
+        F.max("polled_at").alias("last_polled_at"))
+    assert_same(M.point_counts_table(counts.read(spark)), expected.toPandas())
+    batch_current = M.current_conditions_table(M.current_conditions_stream(messages, zones))
+    assert_same(M.current_conditions_table(current.read(spark)), batch_current.toPandas())
