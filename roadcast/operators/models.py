@@ -105,11 +105,13 @@ def magnitude_model(points: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     train = feats.where(F.col("polled_at") < c).withColumn("label", F.col("magnitude_of_delay").cast("double"))
     test = feats.where(F.col("polled_at") >= c)
     cols = ["f_delay", "f_length", "f_log_length", "f_category", "f_zone"]
+    # zone is a categorical feature: trees need at least one bin per zone seen in training
+    n_zones = train.select("zone").distinct().count()
     pipe = Pipeline(stages=[
         _zone_indexer(),
         VectorAssembler(inputCols=cols, outputCol="features"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=10,
-                               seed=SEED, maxBins=256)])
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8,
+                               seed=SEED, maxBins=max(256, n_zones + 2))])
     model = pipe.fit(train)
     pred = F.least(F.greatest(F.col("prediction").cast("int"), F.lit(0)), F.lit(4))
     return model.transform(test).select(*OBS_KEY, pred.alias("pred_magnitude"))
@@ -135,7 +137,7 @@ def clearance_model(points: DataFrame, cutoff=DEFAULT_CUTOFF, long_hours: int =
     test = data.where(F.col("polled_at") >= c)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols_first, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, stepSize=0.1,
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, stepSize=0.1,
                       seed=SEED, maxBins=256)])
     model = pipe.fit(train)
     return model.transform(test).select(*INCIDENT_KEY, vector_to_array("probability")[1].alias("p_long"))
