@@ -26,9 +26,20 @@ POINT_COLUMNS = ["zone", "polled_at", "item_pos", *J.SCALAR_NAMES, "point_index"
 DEFAULT_MESSAGE_LIMIT = 1_000_000
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record position; repeated deliveries of a record are exact copies."""
-    return messages.dropDuplicates(RECORD_KEY)
+RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "headers"]
+
+
+def distinct_records(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per record position; repeated deliveries of a record are exact copies.
+
+    In batch, ``distinct`` over the record columns keeps one copy with a hash
+    aggregate (no sort of the values); a stream keeps key-based de-duplication,
+    whose state holds record keys only.
+    """
+    cols = columns or [c for c in RECORD_COLUMNS if c in messages.columns]
+    if messages.isStreaming:
+        return messages.dropDuplicates(RECORD_KEY).select(*cols)
+    return messages.select(*cols).distinct()
 
 
 def header_polled_at(headers: Column) -> Column:
@@ -106,7 +117,7 @@ def topic_points(messages: DataFrame, zones: DataFrame) -> DataFrame:
 def message_quarantine(messages: DataFrame, zones: DataFrame) -> DataFrame:
     """Distinct records that yield no incident, with the first reason that applies."""
     topics = zones.where(F.col("topic").isNotNull()).select("topic").distinct().withColumn("_known", F.lit(True))
-    recs = distinct_records(messages).join(broadcast_catalog(topics), "topic", "left")
+    recs = distinct_records(messages, [*RECORD_KEY, "value"]).join(broadcast_catalog(topics), "topic", "left")
     text = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(text)
     doc = J.parse_json_text(F.when(utf8, text))
@@ -126,7 +137,7 @@ def message_quarantine(messages: DataFrame, zones: DataFrame) -> DataFrame:
 
 def message_size_report(messages: DataFrame, limit_bytes: int = DEFAULT_MESSAGE_LIMIT) -> DataFrame:
     """Bytes and element count of every distinct record, flagging records over the broker limit."""
-    recs = distinct_records(messages)
+    recs = distinct_records(messages, [*RECORD_KEY, "value"])
     n_bytes = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
     elements = J.message_elements(F.col("value"))
     return recs.select(*RECORD_KEY, n_bytes.alias("n_bytes"),

@@ -27,9 +27,21 @@ DEFAULT_LANGUAGE = "fr-FR"
 URL_PATH = "/traffic/services/5/incidentDetails"
 
 
-def distinct_fetches(responses: DataFrame) -> DataFrame:
-    """One row per ``fetch_id``; rows landed twice are exact copies."""
-    return responses.dropDuplicates(["fetch_id"])
+FETCH_COLUMNS = ["fetch_id", "zone", "polled_at", "status", "body", "error", "landed_at"]
+
+
+def distinct_fetches(responses: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``fetch_id``; rows landed twice are exact copies.
+
+    Because copies are identical, ``distinct`` over the needed columns is the
+    same as keeping one row per fetch id, and it plans a hash aggregate (one
+    shuffle, no sort of the response bodies); only the needed columns are read.
+    A streaming frame keeps key-based de-duplication, whose state holds keys only.
+    """
+    cols = columns or [c for c in FETCH_COLUMNS if c in responses.columns]
+    if responses.isStreaming:
+        return responses.dropDuplicates(["fetch_id"]).select(*cols)
+    return responses.select(*cols).distinct()
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
@@ -42,7 +54,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:
     """Distinct fetches with outcome and kept/rejected item counts (no message text)."""
-    df = with_outcome(distinct_fetches(responses))
+    df = with_outcome(distinct_fetches(responses, ["fetch_id", "zone", "polled_at", "status", "body", "landed_at"]))
     df = df.select("fetch_id", "zone", "polled_at", "landed_at", "outcome", F.size("items").alias("_n"),
                    F.size(F.filter("items", J.item_is_kept)).alias("_k"))
     return df.select(
@@ -62,7 +74,7 @@ def poll_ingest(responses: DataFrame, zones: DataFrame) -> DataFrame:
     Failed and empty polls give ``[]``. Each zone's rows are independent, so one
     zone's failures never affect another zone's messages.
     """
-    df = with_outcome(distinct_fetches(responses))
+    df = with_outcome(distinct_fetches(responses, ["fetch_id", "zone", "polled_at", "status", "body"]))
     df = df.select("fetch_id", "zone", "polled_at", "outcome", F.size("items").alias("_n"),
                    F.filter("items", J.item_is_kept).alias("_kept"))
     value = F.to_json(F.transform("_kept", J.flat_record), {"ignoreNullFields": "false"})
@@ -86,7 +98,7 @@ def ingest_chunked(responses: DataFrame, zones: DataFrame, max_items: int = 500)
     """
     if max_items < 1:
         raise ValueError("max_items must be positive")
-    df = with_outcome(distinct_fetches(responses))
+    df = with_outcome(distinct_fetches(responses, ["fetch_id", "zone", "polled_at", "status", "body"]))
     kept = F.transform(F.filter("items", J.item_is_kept), J.flat_record)
     df = df.select("fetch_id", "zone", "polled_at", kept.alias("_kept"))
     n_kept = F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_kept"))
@@ -101,7 +113,8 @@ def ingest_chunked(responses: DataFrame, zones: DataFrame, max_items: int = 500)
 
 
 def _ok_items(responses: DataFrame) -> DataFrame:
-    df = with_outcome(distinct_fetches(responses)).where(F.col("outcome") == OK)
+    fetches = distinct_fetches(responses, ["fetch_id", "zone", "polled_at", "status", "body"])
+    df = with_outcome(fetches).where(F.col("outcome") == OK)
     return df.select("fetch_id", "zone", "polled_at",
                      F.posexplode("items").alias("item_pos", "item"))
 
