@@ -131,26 +131,31 @@ def merge_scd2(dimension: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def poll_diff(points: DataFrame) -> DataFrame:
-    """Per poll of each zone, incidents new, cleared and continuing since the previous poll."""
-    ids = points.select("zone", "polled_at", "incident_id").where(F.col("incident_id").isNotNull()).distinct()
-    polls = points.select("zone", "polled_at").distinct()
-    w = Window.partitionBy("zone").orderBy("polled_at")
-    polls = polls.withColumn("prev_polled_at", F.lag("polled_at").over(w))
-    nxt = polls.select("zone", F.col("prev_polled_at").alias("polled_at"), F.col("polled_at").alias("next_polled_at"))
-    cur = ids.join(polls, ["zone", "polled_at"])
-    # an id in poll p is continuing when it is also in p's previous poll
-    prev_ids = ids.select("zone", F.col("polled_at").alias("prev_polled_at"), "incident_id",
-                          F.lit(True).alias("_in_prev"))
-    cur = cur.join(prev_ids, ["zone", "prev_polled_at", "incident_id"], "left")
-    counts = cur.groupBy("zone", "polled_at").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("_in_prev").alias("n_continuing"))
-    # an id of poll p is cleared at p's next poll when that next poll lacks it
-    nxt_ids = ids.join(nxt.where(F.col("polled_at").isNotNull()), ["zone", "polled_at"])
-    in_next = ids.select("zone", F.col("polled_at").alias("next_polled_at"), "incident_id", F.lit(True).alias("_in_next"))
-    cleared = (nxt_ids.join(in_next, ["zone", "next_polled_at", "incident_id"], "left")
-               .where(F.col("_in_next").isNull())
-               .groupBy("zone", F.col("next_polled_at").alias("polled_at")).agg(F.count(F.lit(1)).alias("n_cleared")))
-    out = polls.join(counts, ["zone", "polled_at"], "left").join(cleared, ["zone", "polled_at"], "left")
+    """Per poll of each zone, incidents new, cleared and continuing since the previous poll.
+
+    Everything derives from one distinct (zone, poll, incident) table, so the
+    point rows are scanned and shuffled once. Each incident's previous and next
+    sighting (a window over that incident's polls) is compared with the zone's
+    previous and next poll: a sighting continues when the incident was also in
+    the previous poll, and it is cleared at the next poll when it is not there.
+    """
+    sightings = points.select("zone", "polled_at", "incident_id").distinct()
+    polls = sightings.select("zone", "polled_at").distinct()
+    wz = Window.partitionBy("zone").orderBy("polled_at")
+    polls = polls.select("zone", "polled_at", F.lag("polled_at").over(wz).alias("prev_polled_at"),
+                         F.lead("polled_at").over(wz).alias("_next_poll"))
+    ids = sightings.where(F.col("incident_id").isNotNull())
+    wi = Window.partitionBy("zone", "incident_id").orderBy("polled_at")
+    ids = ids.select("zone", "polled_at", "incident_id", F.lag("polled_at").over(wi).alias("_prev_seen"),
+                     F.lead("polled_at").over(wi).alias("_next_seen"))
+    ids = ids.join(polls, ["zone", "polled_at"])
+    continuing = F.col("_prev_seen").isNotNull() & (F.col("_prev_seen") == F.col("prev_polled_at"))
+    gone = F.col("_next_poll").isNotNull() & (F.col("_next_seen").isNull() | (F.col("_next_seen") != F.col("_next_poll")))
+    per_poll = ids.groupBy("zone", "polled_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(continuing, 1)).alias("n_continuing"))
+    cleared = (ids.where(gone).groupBy("zone", F.col("_next_poll").alias("polled_at"))
+               .agg(F.count(F.lit(1)).alias("n_cleared")))
+    out = polls.join(per_poll, ["zone", "polled_at"], "left").join(cleared, ["zone", "polled_at"], "left")
     return out.select(
         "zone", "polled_at", "prev_polled_at",
         (F.coalesce(F.col("_n"), F.lit(0)) - F.coalesce(F.col("n_continuing"), F.lit(0))).cast("bigint").alias("n_new"),
