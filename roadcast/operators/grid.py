@@ -18,6 +18,8 @@ from roadcast.operators.observations import OBS_KEY, nonnull_sum, top_k
 from roadcast.session import shared_dir
 
 DEFAULT_CELL = 0.01
+# Rounds between reliable checkpoints in iterative jobs (rounds in between are persisted).
+CHECKPOINT_EVERY = 5
 POINT_COLUMNS = ["zone", "polled_at", "item_pos", "type", "incident_id", "icon_category", "magnitude_of_delay",
                  "start_time", "end_time", "from_location", "to_location", "length_meters", "delay_seconds",
                  "time_validity", "geometry_type", "point_index", "longitude", "latitude"]
@@ -89,9 +91,9 @@ def incident_clusters(points: DataFrame, cell: float = DEFAULT_CELL, max_iterati
                    .distinct())
     edges = _checkpointed(nodes_cells)
     group = ["zone", "day"]
-    labels = edges.select(*group, "incident_id").distinct().withColumn("label", F.col("incident_id"))
-    labels = _checkpointed(labels)
-    for _ in range(max_iterations):
+    labels = _checkpointed(edges.select(*group, "incident_id").distinct().withColumn("label", F.col("incident_id")))
+    previous = None
+    for iteration in range(1, max_iterations + 1):
         cell_labels = (edges.join(labels, [*group, "incident_id"])
                        .groupBy(*group, "cell_x", "cell_y").agg(F.min("label").alias("cell_label")))
         new = (edges.join(cell_labels, [*group, "cell_x", "cell_y"])
@@ -99,8 +101,13 @@ def incident_clusters(points: DataFrame, cell: float = DEFAULT_CELL, max_iterati
         joined = labels.join(new, [*group, "incident_id"], "left").select(
             *group, "incident_id", "label",
             F.least("label", F.coalesce("new_label", "label")).alias("next"))
-        joined = _checkpointed(joined)
-        changed = joined.where(F.col("next") != F.col("label")).limit(1).count()
+        # persist each round; every few rounds write a reliable checkpoint to bound the lineage
+        joined = _checkpointed(joined) if iteration % CHECKPOINT_EVERY == 0 else joined.persist()
+        # a full count materializes every partition of this round before the previous one is released
+        changed = joined.where(F.col("next") != F.col("label")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = joined
         labels = joined.select(*group, "incident_id", F.col("next").alias("label"))
         if changed == 0:
             break
