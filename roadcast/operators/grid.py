@@ -16,6 +16,7 @@ from roadcast.functions.geo import cell_index
 from roadcast.functions.timeutil import utc_date
 from roadcast.operators.observations import OBS_KEY, nonnull_sum, top_k
 from roadcast.session import shared_dir
+from roadcast.sources.catalog import broadcast_catalog
 
 DEFAULT_CELL = 0.01
 # Rounds between reliable checkpoints in iterative jobs (rounds in between are persisted).
@@ -144,7 +145,7 @@ def hotspot_kmeans(points: DataFrame, k: int = 5, iterations: int = 20, toleranc
     def assign(cent_df: DataFrame) -> DataFrame:
         # one row per zone holding its k centroids; bounded by catalog size times k
         arrays = cent_df.groupBy("zone").agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("_c"))
-        with_c = centres.join(F.broadcast(arrays), "zone")
+        with_c = centres.join(broadcast_catalog(arrays), "zone")
         dist = F.transform("_c", lambda c: F.struct(
             ((F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2).alias("d"), c["cluster"].alias("cluster")))
         return with_c.withColumn("cluster", F.array_min(dist)["cluster"]).drop("_c")

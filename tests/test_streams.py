@@ -200,3 +200,15 @@ def test_monitors_across_many_micro_batches(spark, sf001):
     assert_same(M.point_counts_table(counts.read(spark)), expected.toPandas())
     batch_current = M.current_conditions_table(M.current_conditions_stream(messages, zones))
     assert_same(M.current_conditions_table(current.read(spark)), batch_current.toPandas())
+
+
+def test_hot_zone_gets_its_own_partitions(spark, sf0001):
+    zones, messages, _ = tables(spark, sf0001)
+    run = _Run(spark, "test_hot_zone")
+    mirror_table(messages, run.topics)
+    hot = messages.join(zones, "topic").groupBy("zone").count().orderBy(F.desc("count")).first()["zone"]
+    queries = Z.start_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints,
+                                   state_partitions={hot: 4}, decode_partitions={hot: 3})
+    Z.await_all(queries)
+    assert_same(Z.read_zone_tables(spark, run.tables, zones, run.checkpoints),
+                decode.topic_points(messages, zones).toPandas())
