@@ -78,18 +78,21 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (pandas UDFs, mapInPandas, data sources).
+    """Make this package importable in local Python workers (pandas UDFs, mapInPandas, data sources).
 
-    Where the package is not installed on the cluster, it is zipped once per
-    application and shipped with ``addPyFile``, as spark-submit's ``--py-files`` does.
+    On a cluster the package is deployed with the application (``--py-files`` or
+    an installed wheel), so nothing is done. In local mode it is zipped once per
+    application into the shared folder and added with ``addPyFile``.
     """
+    master = spark.sparkContext.master or ""
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if not master.startswith("local") or app in _SHIPPED:
         return
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="roadcast-pyfiles-")
+    staging = run_dir(spark, "pyfiles")
+    os.makedirs(staging, exist_ok=True)
     archive = shutil.make_archive(os.path.join(staging, "roadcast"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     spark.sparkContext.addPyFile(archive)
