@@ -24,6 +24,8 @@ FIELDS_SELECTOR = ("{incidents{type,geometry{type,coordinates},properties{id,ico
 DEFAULT_CATEGORIES = (0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 14)
 DEFAULT_VALIDITIES = ("present", "future")
 DEFAULT_LANGUAGE = "fr-FR"
+# Host and path of the public incident-details service the poller calls.
+DEFAULT_HOST = "api.tomtom.com"
 URL_PATH = "/traffic/services/5/incidentDetails"
 
 

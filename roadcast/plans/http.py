@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.timeutil import epoch_seconds
-from roadcast.operators.ingest import (DEFAULT_CATEGORIES, DEFAULT_LANGUAGE, DEFAULT_VALIDITIES, FIELDS_SELECTOR,
-                                      URL_PATH, request_build)
+from roadcast.operators.ingest import (DEFAULT_CATEGORIES, DEFAULT_HOST, DEFAULT_LANGUAGE, DEFAULT_VALIDITIES,
+                                      FIELDS_SELECTOR, URL_PATH, request_build)
 from roadcast.session import read_table, run_dir, ship_package
 from roadcast.sources import http as H
 from roadcast.sources.catalog import BROADCAST_MAX_ZONES, parse_bbox
 
-DEFAULT_HOST = "api.tomtom.com"
-
-
 def run_http_fetch(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST, transport=None,
                    concurrency: int = 8) -> DataFrame:
     """Fetch every zone poll found in the landed responses and land the results.

@@ -143,7 +143,7 @@ class PollStreamReader(DataSourceStreamReader):
         self.first_tick = int(options.get("start_epoch", str(int(time.time()) // self.interval_s * self.interval_s)))
         self.last_epoch = int(options["end_epoch"]) if "end_epoch" in options else None
         self.partitions_n = int(options.get("partitions", "4"))
-        self.host = options.get("host", "api.tomtom.com")
+        self.host = options["host"]
         self.language = options.get("language", "fr-FR")
         self.zones = [tuple(z.split("|", 1)) for z in options.get("zones", "").split(";") if z]
         self.transport = options.get("transport", "offline")
