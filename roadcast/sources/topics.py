@@ -38,6 +38,11 @@ def publish_records(records: DataFrame, topics_dir: str) -> None:
     records.select(*TOPIC_COLUMNS).write.mode("append").partitionBy("topic").parquet(topics_dir)
 
 
+def append_side_table(rows: DataFrame, path: str) -> None:
+    """Append rows (quarantined items or records, late records) to a side table folder."""
+    rows.write.mode("append").parquet(path)
+
+
 def mirror_table(messages: DataFrame, topics_dir: str) -> None:
     """Land an existing table of topic records into a file-backed topic folder."""
     publish_records(messages, topics_dir)

@@ -193,3 +193,17 @@ def test_message_round_trip_equals_response_typing(spark, sf001):
     b = typed.select(*cols).groupBy(*[c for c in cols if c != "coordinates"]).count()
     assert a.count() == b.count()
     assert a.join(b, [a[c].eqNullSafe(b[c]) for c in a.columns]).count() == a.count()
+
+
+def test_chunk_messages_carry_chunk_headers(spark):
+    from roadcast.streaming.ingest import as_chunk_records
+
+    body = json.dumps({"incidents": [COMPLETE] * 5})
+    r = responses(spark, [(200, body, None)])
+    chunks = ingest.ingest_chunked(r, zones(spark), max_items=2)
+    recs = as_chunk_records(chunks, zones(spark)).collect()
+    assert len(recs) == 3 and len({x.offset for x in recs}) == 3
+    heads = sorted(tuple((h.key, bytes(h.value).decode()) for h in x.headers) for x in recs)
+    assert [dict(h)["first_item"] for h in heads] == ["0", "2", "4"]
+    assert all(dict(h)["polled_at"] == "2026-03-01T08:00:00Z" for h in heads)
+    assert {x.topic for x in recs} == {"users_north_created"}
