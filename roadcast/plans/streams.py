@@ -124,7 +124,7 @@ def _records_stream(spark, data_dir, run: _Run) -> DataFrame:
 
 def _upsert(spark, run: _Run, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
     table = M.UpsertTable(os.path.join(run.out, name), keys)
-    M._start(stream, name, run.checkpoint(name), "update", sink=table).awaitTermination()
+    M.start_query(stream, name, run.checkpoint(name), "update", sink=table).awaitTermination()
     out = table.read(spark)
     if out is None:
         return spark.createDataFrame([], stream.schema)
@@ -156,13 +156,13 @@ def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1
     records = _records_stream(spark, data_dir, run)
     summary_path = os.path.join(run.out, "summary")
     late_path = os.path.join(run.out, "late")
-    q1 = M._start(M.zone_summary_stream(records, zones, window, lateness_seconds), "zone_summary",
+    q1 = M.start_query(M.zone_summary_stream(records, zones, window, lateness_seconds), "zone_summary",
                   run.checkpoint("summary"), "append", path=summary_path)
-    q2 = M._start(M.late_records_stream(records, zones, lateness_seconds), "late_records",
+    q2 = M.start_query(M.late_records_stream(records, zones, lateness_seconds), "late_records",
                   run.checkpoint("late"), "append", path=late_path)
     # the live table also holds windows that are still open when the input ends
     live = M.UpsertTable(os.path.join(run.out, "live"), ["zone", "window_start"])
-    q3 = M._start(M.zone_summary_stream(records, zones, window, lateness_seconds), "zone_summary_live",
+    q3 = M.start_query(M.zone_summary_stream(records, zones, window, lateness_seconds), "zone_summary_live",
                   run.checkpoint("live"), "update", sink=live)
     Z.await_all([q1, q2, q3])
     return live.read(spark).select("zone", "window_start", "window_end", "n_observations", "total_delay",
@@ -188,7 +188,7 @@ def run_stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, "stream_message_dedup")
     stream = M.message_dedup_stream(_records_stream(spark, data_dir, run))
     path = os.path.join(run.out, "landing")
-    M._start(stream, "message_dedup", run.checkpoint("dedup"), "append", path=path).awaitTermination()
+    M.start_query(stream, "message_dedup", run.checkpoint("dedup"), "append", path=path).awaitTermination()
     return spark.read.parquet(path)
 
 

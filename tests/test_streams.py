@@ -188,8 +188,8 @@ def test_monitors_across_many_micro_batches(spark, sf001):
     records = read_topic_stream(spark, run.topics, max_files_per_trigger=1)
     counts = M.UpsertTable(os.path.join(run.out, "counts"), ["zone", "polled_at", "item_pos"])
     current = M.UpsertTable(os.path.join(run.out, "current"), ["zone", "incident_id"])
-    q1 = M._start(M.point_counts_stream(records, zones), "counts", run.checkpoint("counts"), "update", sink=counts)
-    q2 = M._start(M.current_conditions_stream(records, zones), "current", run.checkpoint("current"), "update",
+    q1 = M.start_query(M.point_counts_stream(records, zones), "counts", run.checkpoint("counts"), "update", sink=counts)
+    q2 = M.start_query(M.current_conditions_stream(records, zones), "current", run.checkpoint("current"), "update",
                   sink=current)
     Z.await_all([q1, q2])
     assert q1.lastProgress is not None and q1.lastProgress["batchId"] >= 3
