@@ -22,7 +22,7 @@ from roadcast.streaming import zone_tables as Z
 DEFAULT_CUT = "2026-03-15 00:00:00"
 
 
-class _Run:
+class RunFolders:
     """Folder layout of one job run."""
 
     def __init__(self, spark: SparkSession, label: str):
@@ -45,7 +45,7 @@ def _messages(spark, data_dir):
     return read_table(spark, data_dir, "messages")
 
 
-def _land_topics(spark, data_dir, run: _Run, where=None) -> None:
+def _land_topics(spark, data_dir, run: RunFolders, where=None) -> None:
     msgs = _messages(spark, data_dir)
     if where is not None:
         msgs = msgs.where(where)
@@ -54,7 +54,7 @@ def _land_topics(spark, data_dir, run: _Run, where=None) -> None:
 
 def run_topic_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every catalog topic into its zone table; return all zone tables together."""
-    run = _Run(spark, "topic_to_points")
+    run = RunFolders(spark, "topic_to_points")
     zones = _zones(spark, data_dir)
     _land_topics(spark, data_dir, run)
     Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
@@ -63,7 +63,7 @@ def run_topic_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_points_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """Stop the zone streams at ``cut``, restart on the same checkpoints with everything, then once more."""
-    run = _Run(spark, "points_resume")
+    run = RunFolders(spark, "points_resume")
     zones = _zones(spark, data_dir)
     at = utc_instant(cut)
     _land_topics(spark, data_dir, run, F.col("timestamp") < at)
@@ -77,7 +77,7 @@ def run_points_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
 def run_points_backfill(spark: SparkSession, data_dir: str, day_from: str = "2026-03-01",
                         day_to: str = "2026-03-07") -> DataFrame:
     """Fill the zone tables by stream, then backfill a day range twice; return the range's rows."""
-    run = _Run(spark, "points_backfill")
+    run = RunFolders(spark, "points_backfill")
     zones = _zones(spark, data_dir)
     _land_topics(spark, data_dir, run)
     Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
@@ -90,7 +90,7 @@ def run_points_backfill(spark: SparkSession, data_dir: str, day_from: str = "202
 
 def run_scheduled_run(spark: SparkSession, data_dir: str, day: str = "2026-03-02") -> DataFrame:
     """One scheduled run for a poll day (run twice; the second adds nothing); return the appended rows."""
-    run = _Run(spark, "scheduled_run")
+    run = RunFolders(spark, "scheduled_run")
     zones = _zones(spark, data_dir)
     responses = read_table(spark, data_dir, "responses")
     todays = responses.where(utc_date(F.col("polled_at")) == F.lit(day).cast("date"))
@@ -100,14 +100,14 @@ def run_scheduled_run(spark: SparkSession, data_dir: str, day: str = "2026-03-02
     return Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
 
 
-def _land_responses(spark, data_dir, run: _Run, where) -> None:
+def _land_responses(spark, data_dir, run: RunFolders, where) -> None:
     r = read_table(spark, data_dir, "responses").where(where)
     r.orderBy("landed_at").write.mode("append").parquet(run.landing)
 
 
 def run_ingest_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """Ingest landed responses as a stream, stopped at ``cut`` and restarted; return all published messages."""
-    run = _Run(spark, "ingest_resume")
+    run = RunFolders(spark, "ingest_resume")
     zones = _zones(spark, data_dir)
     at = utc_instant(cut)
     _land_responses(spark, data_dir, run, F.col("landed_at") < at)
@@ -117,12 +117,12 @@ def run_ingest_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
     return SI.ingested_messages(spark.read.parquet(run.topics))
 
 
-def _records_stream(spark, data_dir, run: _Run) -> DataFrame:
+def _records_stream(spark, data_dir, run: RunFolders) -> DataFrame:
     _land_topics(spark, data_dir, run)
     return read_topic_stream(spark, run.topics)
 
 
-def _upsert(spark, run: _Run, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+def _upsert(spark, run: RunFolders, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
     table = M.UpsertTable(os.path.join(run.out, name), keys)
     M.start_query(stream, name, run.checkpoint(name), "update", sink=table).awaitTermination()
     out = table.read(spark)
@@ -132,13 +132,13 @@ def _upsert(spark, run: _Run, name: str, stream: DataFrame, keys: list[str]) ->
 
 
 def run_stream_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _Run(spark, "stream_point_counts")
+    run = RunFolders(spark, "stream_point_counts")
     stream = M.point_counts_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir))
     return M.point_counts_table(_upsert(spark, run, "point_counts", stream, ["zone", "polled_at", "item_pos"]))
 
 
 def run_stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _Run(spark, "stream_current_conditions")
+    run = RunFolders(spark, "stream_current_conditions")
     stream = M.current_conditions_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir))
     return M.current_conditions_table(_upsert(spark, run, "current", stream, ["zone", "incident_id"]))
 
@@ -151,7 +151,7 @@ def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1
     records go to ``out/late``; the returned table is the live summary, which
     also covers windows still open when the input ends.
     """
-    run = _Run(spark, "stream_zone_summary")
+    run = RunFolders(spark, "stream_zone_summary")
     zones = _zones(spark, data_dir)
     records = _records_stream(spark, data_dir, run)
     summary_path = os.path.join(run.out, "summary")
@@ -170,7 +170,7 @@ def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1
 
 
 def run_stream_outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _Run(spark, "stream_outcome_monitor")
+    run = RunFolders(spark, "stream_outcome_monitor")
     _land_responses(spark, data_dir, run, F.lit(True))
     stream = M.outcome_monitor_stream(SI.read_landing_stream(spark, run.landing))
     return _upsert(spark, run, "outcomes", stream, ["zone", "window_start", "outcome"])
@@ -178,14 +178,14 @@ def run_stream_outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_severe_alerts(spark: SparkSession, data_dir: str, min_magnitude: int = 3,
                              min_delay: float = 600.0) -> DataFrame:
-    run = _Run(spark, "stream_severe_alerts")
+    run = RunFolders(spark, "stream_severe_alerts")
     stream = M.severe_alerts_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir),
                                     min_magnitude, min_delay)
     return _upsert(spark, run, "alerts", stream, ["zone", "incident_id"])
 
 
 def run_stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _Run(spark, "stream_message_dedup")
+    run = RunFolders(spark, "stream_message_dedup")
     stream = M.message_dedup_stream(_records_stream(spark, data_dir, run))
     path = os.path.join(run.out, "landing")
     M.start_query(stream, "message_dedup", run.checkpoint("dedup"), "append", path=path).awaitTermination()
@@ -194,14 +194,14 @@ def run_stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_hotspots_hourly(spark: SparkSession, data_dir: str, cell_degrees: float = 0.01,
                                k: int = 3) -> DataFrame:
-    run = _Run(spark, "stream_hotspots_hourly")
+    run = RunFolders(spark, "stream_hotspots_hourly")
     stream = M.hotspot_cells_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir), cell_degrees)
     cells = _upsert(spark, run, "cells", stream, ["zone", "window_start", "cell_x", "cell_y"])
     return M.hotspots_table(cells, k)
 
 
 def run_stream_poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _Run(spark, "stream_poll_freshness")
+    run = RunFolders(spark, "stream_poll_freshness")
     stream = M.poll_freshness_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir))
     return _upsert(spark, run, "freshness", stream, ["zone"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadcast.functions.timeutil import utc_date
 from roadcast.operators import decode, ingest
 from roadcast.plans import batch, streams
-from roadcast.plans.streams import _Run
+from roadcast.plans.streams import RunFolders
 from roadcast.streaming import zone_tables as Z
 from roadcast.sources.topics import mirror_table
 from tests.compare import assert_same
@@ -34,7 +34,7 @@ def test_topic_stream_equals_batch_decode(spark, sf0001):
 def test_restart_resumes_without_repeats(spark, sf0001):
     zones, messages, _ = tables(spark, sf0001)
     cut = messages.select(F.percentile_approx(F.unix_seconds("timestamp"), 0.5)).first()[0]
-    run = _Run(spark, "test_restart")
+    run = RunFolders(spark, "test_restart")
     early = F.unix_seconds("timestamp") < cut
     mirror_table(messages.where(early), run.topics)
     Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
@@ -181,7 +181,7 @@ def test_monitors_across_many_micro_batches(spark, sf001):
     from roadcast.streaming import monitors as M
 
     zones, messages, _ = tables(spark, sf001)
-    run = _Run(spark, "test_batches")
+    run = RunFolders(spark, "test_batches")
     parts = messages.randomSplit([1.0] * 4, seed=11)
     for part in parts + [parts[0]]:       # the first part is delivered twice
         mirror_table(part.coalesce(1), run.topics)
@@ -204,7 +204,7 @@ def test_monitors_across_many_micro_batches(spark, sf001):
 
 def test_hot_zone_gets_its_own_partitions(spark, sf0001):
     zones, messages, _ = tables(spark, sf0001)
-    run = _Run(spark, "test_hot_zone")
+    run = RunFolders(spark, "test_hot_zone")
     mirror_table(messages, run.topics)
     hot = messages.join(zones, "topic").groupBy("zone").count().orderBy(F.desc("count")).first()["zone"]
     queries = Z.start_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints,
@@ -212,3 +212,17 @@ def test_hot_zone_gets_its_own_partitions(spark, sf0001):
     Z.await_all(queries)
     assert_same(Z.read_zone_tables(spark, run.tables, zones, run.checkpoints),
                 decode.topic_points(messages, zones).toPandas())
+
+
+def test_upsert_snapshot_keeps_the_table(spark):
+    from roadcast.streaming.monitors import UpsertTable
+
+    run = RunFolders(spark, "test_snapshot")
+    table = UpsertTable(os.path.join(run.out, "t"), ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    before = sorted(table.read(spark).collect())
+    table.snapshot(spark)
+    assert sorted(table.read(spark).collect()) == before == [("a", 2), ("b", 1)]
+    table.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], "k string, v int"), 2)
+    assert sorted(table.read(spark).collect()) == [("a", 2), ("b", 3), ("c", 1)]
