@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.llm.near_dups import near_duplicates
 from roadcast.llm.repeats import remove_repeats
 from roadcast.session import read_table
 
@@ -16,3 +17,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of each document, at a similarity of 0.85."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
