@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -23,3 +24,11 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 def text_size(df: DataFrame, column: str) -> int:
     """Bytes of text in a column."""
     return df.agg(F.sum(F.octet_length(F.col(f"`{column}`")))).first()[0] or 0
+
+
+def schema_with(df: DataFrame, **types: str) -> StructType:
+    """The table's schema and further columns."""
+    schema = StructType(list(df.schema.fields))
+    for name, kind in types.items():
+        schema = schema.add(name, kind)
+    return schema

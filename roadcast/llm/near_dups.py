@@ -93,7 +93,7 @@ def _sketches(sides: int):
     return run
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The whole shingle set of each text as bytes."""
     for batch in batches:
         for low, high in slices(batch.column(1), 1 << 20):
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     placed = stored(clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks",
                                                              block.alias("block")), "clusters")
     sets = (texts.join(placed, "id", "left_semi")
-            .mapInArrow(_full_sets, "id long, shingles binary"))
+            .mapInArrow(full_sets, "id long, shingles binary"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     compared = (sets.join(placed, "id").withColumn("other", other)
                 .where("blocks = 1 or block != other")

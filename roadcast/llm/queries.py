@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.llm.decontaminate import contained_items
+from roadcast.llm.language import identify_language, train_language
 from roadcast.llm.near_dups import near_duplicates
+from roadcast.llm.packing import pack_documents
 from roadcast.llm.repeats import remove_repeats
-from roadcast.session import read_table
+from roadcast.llm.token_files import read_token_files, write_token_files
+from roadcast.llm.tokens import with_running_total
+from roadcast.llm.toxicity import score_toxicity, train_toxicity
+from roadcast.llm.vptree import nearest_neighbours
+from roadcast.session import read_table, run_dir
 
 WHITE_SPACE = "[ \\t-\\r]+"
 
@@ -22,3 +29,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of each document, at a similarity of 0.85."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item's shingles they have."""
+    return contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).withColumn(
+        "containment", F.col("n_common") / F.col("n_shingles"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, factor=1.25)
+
+
+def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, read them back, and give each document's place and checksum."""
+    path = run_dir(spark, "token_files")
+    write_token_files(read_table(spark, data_dir, "documents"), path)
+    found = read_token_files(spark, path).select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return with_running_total(found, ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus packed into sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """A fixed share of the documents, by a checksum of their ids, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is held out of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _held_out(3, 1)
+    found = identify_language(docs.drop("lang"), train_language(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_ambiguous").alias("ambiguous"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(5, 0)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model, name="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.columns import free_name, text_size, without
+from roadcast.llm.columns import free_name, schema_with, text_size, without
 from roadcast.llm.words import (binary_values, slice_binary, split_words, text_bytes, window_hashes,
                                 word_hashes)
 from roadcast.session import ship_package
@@ -192,5 +192,5 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_column: str = "doc_id",
     windows = (dealt.groupBy(group).cogroup(anchors.groupBy("grp"))
                .applyInArrow(lambda t, a: finder.ask_windows(t, a), "grp long, bucket long, hashes binary, ids binary"))
     repeated = windows.groupBy("bucket").applyInArrow(finder.answer_windows, "grp long, hashes binary")
-    schema = docs.schema.add("n_words", "long").add("n_removed", "long")
+    schema = schema_with(docs, n_words="long", n_removed="long")
     return dealt.groupBy(group).cogroup(repeated.groupBy("grp")).applyInArrow(lambda t, a: finder.cut(t, a), schema)
