@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadcast.session import stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 600_000
 # cuts that a byte-level tokenizer's own splitting also makes, whatever stands around them
 _PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _encoders: dict[str, PieceEncoder] = {}

@@ -9,12 +9,13 @@ and sets them against all words of clean texts.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.llm.columns import schema_with, without
@@ -23,7 +24,7 @@ from roadcast.llm.words import slices, split_words, text_bytes
 from roadcast.session import ship_package
 
 SAMPLE_A_LABEL = 2000
-SAMPLE_BYTES = 24 << 20
+SAMPLE_BYTES = 8 << 20
 SIZES = range(3, 6)
 BITS = 17
 DIMENSIONS = 8
@@ -117,39 +118,46 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> ToxicityModel:
-    """Train on whole texts with labels 0 and 1."""
+    """Train on whole texts with labels 0 and 1; every fifth one only serves to calibrate the scores."""
     data, bounds = text_bytes(texts)
     words = split_words(data, bounds)
     raw = data.tobytes().lower()
     known: dict[bytes, int] = {}
-    word = np.fromiter((known.setdefault(raw[a:b], len(known)) for a, b in zip(words.start.tolist(), words.end.tolist())),
-                       np.int64, len(words.start))
+    word = np.empty(len(words.start), np.int64)
+    for low in range(0, len(word), 1 << 16):
+        part = slice(low, low + (1 << 16))
+        word[part] = [known.setdefault(raw[a:b], len(known))
+                      for a, b in zip(words.start[part].tolist(), words.end[part].tolist())]
     text = np.repeat(np.arange(len(labels)), words.per_text)
     once = np.unique(text * len(known) + word) if known else np.zeros(0, np.int64)
     text, word = once // max(1, len(known)), once % max(1, len(known))
     if not len(once) or len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, -1.0 if not labels.any() else 1.0)
     padded, spelt, after = _word_runs(*text_bytes(pa.array(known, pa.binary())))
-    place = np.repeat(np.arange(len(known)), np.diff(np.append(spelt.start - 1, len(padded))))
+    place = np.repeat(np.arange(len(known), dtype=np.int32), np.diff(np.append(spelt.start - 1, len(padded))))
     owners, buckets = [], []
     for size, found in run_hashes(padded, SIZES, BITS):
         inside = np.flatnonzero(np.arange(len(found)) + size <= after[:len(found)])
         owners.append(place[inside])
         buckets.append(found[inside])
-    order = np.argsort(np.concatenate(owners), kind="stable")
-    owner, bucket = np.concatenate(owners)[order], np.concatenate(buckets)[order]
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable").astype(np.int32)
+    owner, bucket = owner[order], np.concatenate(buckets)[order]
+    del owners, buckets, order, padded, place
+    learned = text % 5 > 0
+    text, word = text[learned], word[learned]
     is_toxic = labels[text] == 1
     clean = np.bincount(word[~is_toxic], minlength=len(known)).astype(np.float32)
     toxic = np.bincount(word[is_toxic], minlength=len(known)).astype(np.float32)
-    toxic[np.bincount(owner, minlength=len(known)) == 0] = clean[np.bincount(owner, minlength=len(known)) == 0] = 0
+    runs = np.bincount(owner, minlength=len(known))
+    toxic[runs == 0] = clean[runs == 0] = 0
     rng = np.random.default_rng(1)
-    vectors = rng.normal(0, 0.1, (1 << BITS, DIMENSIONS)).astype(np.float32)
-    softmax = rng.normal(0, 0.1, (DIMENSIONS + 1, 2)).astype(np.float32)
+    vectors = np.zeros((1 << BITS, DIMENSIONS), np.float32)  # runs that no text taught stay neutral
+    softmax = rng.normal(0, 0.5, (DIMENSIONS + 1, 2)).astype(np.float32)
     for k in range(rounds):
         _train_words(owner, bucket, toxic, clean, vectors, softmax, 3)
         weights = vectors @ (softmax[:-1, 1] - softmax[:-1, 0])
-        n = np.maximum(np.bincount(owner, minlength=len(known)), 1)
-        scores = np.bincount(owner, weights[bucket], len(known)) / n
+        scores = np.bincount(owner, weights[bucket], len(known)) / np.maximum(runs, 1)
         if k + 1 < rounds:
             # in each toxic text, only words near its worst one go on counting as toxic
             value = np.where(is_toxic, scores[word], -np.inf)
@@ -157,9 +165,12 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, rounds: int = 3) -> Toxici
             worst = np.repeat(worst, np.diff(np.append(np.flatnonzero(np.append(True, np.diff(text))), len(text))))
             chosen = is_toxic & (value >= worst - 0.5)
             toxic = np.bincount(word[chosen], minlength=len(known)).astype(np.float32)
+    del owner, bucket
     model = ToxicityModel(weights.astype(np.float32), float(softmax[-1, 1] - softmax[-1, 0]), 1.0, 0.0)
-    worst = model.worst_word(data, bounds)
-    seen = np.isfinite(worst)
+    worst = np.concatenate([model.worst_word(*text_bytes(texts.slice(a, b - a))) for a, b in slices(texts, 1 << 20)])
+    seen = np.isfinite(worst) & (np.arange(len(labels)) % 5 == 0)
+    if len(set(labels[seen].tolist())) < 2:
+        seen = np.isfinite(worst)
     model.slope, model.offset = _calibrate(worst[seen], labels[seen])
     return model
 
@@ -168,7 +179,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
                    label_column: str = "toxic") -> ToxicityModel:
     """Fit a model on a bounded sample: up to 2,000 texts of each label, chosen by a hash of their ids.
 
-    Texts beyond 24 MB in all are left out of the sample. Rows without id, text or label aren't used.
+    One task trains on the sample. Texts beyond 8 MB in all are left out of the sample. Rows without id, text or label aren't used.
     """
     labelled = labels.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{label_column}`").alias("label"))
     labelled = labelled.where("id is not null and label in (0, 1)")
@@ -177,14 +188,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         part = labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_A_LABEL)
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    rows, size = [], 0
-    for row in (texts.where("text is not null").join(F.broadcast(chosen), "id")
-                .orderBy(F.xxhash64("id"), "label").toLocalIterator()):
-        size += len(row.text)
-        if size > SAMPLE_BYTES:
-            break
-        rows.append((row.text, row.label))
-    return fit_toxicity(pa.array([t for t, _ in rows], pa.large_string()), np.array([y for _, y in rows], np.int64))
+    first = Window.orderBy(F.xxhash64("id"), "id", "label", "text")
+    sample = (texts.where("text is not null").join(F.broadcast(chosen), "id")
+              .select("text", "label", F.row_number().over(first).alias("place"),
+                      F.sum(F.octet_length("text")).over(first).alias("size")).where(F.col("size") <= SAMPLE_BYTES))
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        model = fit_toxicity(table["text"].combine_chunks(), table["label"].cast(pa.int64()).to_numpy())
+        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    ship_package(docs.sparkSession)
+    found = sample.groupBy(F.lit("sample")).applyInArrow(fit, "model binary").first()
+    return pickle.loads(found.model) if found else fit_toxicity(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", name: str = "toxicity") -> DataFrame:
