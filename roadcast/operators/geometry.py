@@ -26,13 +26,6 @@ def _by_observation(points: DataFrame) -> DataFrame:
     return points.repartition(*OBS_KEY)
 
 
-def _vertices(points: DataFrame) -> DataFrame:
-    """One row per (observation, point_index): a position where rows agree, else the least row's."""
-    return _by_observation(points).groupBy(*OBS_KEY, "point_index").agg(
-        F.min(F.struct("longitude", "latitude")).alias("_v")).select(
-        *OBS_KEY, "point_index", F.col("_v.longitude").alias("longitude"), F.col("_v.latitude").alias("latitude"))
-
-
 def geometry_rebuild(points: DataFrame) -> DataFrame:
     """Reassemble each observation's polyline from its point rows, in point_index order."""
     parts = _by_observation(points).groupBy(*OBS_KEY, "point_index").agg(
@@ -49,10 +42,11 @@ def geometry_rebuild(points: DataFrame) -> DataFrame:
 def incident_extent(points: DataFrame) -> DataFrame:
     """Bounding box and centre of each observation's complete vertices (nulls when it has none)."""
     complete = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    v = _by_observation(points).groupBy(*OBS_KEY, "point_index").agg(
-        F.min(F.when(complete, F.struct("longitude", "latitude"))).alias("_v"))
+    # where two polls share a key, each of their distinct vertices counts
+    v = _by_observation(points).select(
+        *OBS_KEY, "point_index", F.when(complete, F.struct("longitude", "latitude")).alias("_v")).distinct()
     return v.groupBy(*OBS_KEY).agg(
-        F.count("_v").cast("int").alias("n_vertices"),
+        F.countDistinct(F.when(F.col("_v").isNotNull(), F.col("point_index"))).cast("int").alias("n_vertices"),
         F.min("_v.longitude").alias("min_lon"), F.max("_v.longitude").alias("max_lon"),
         F.min("_v.latitude").alias("min_lat"), F.max("_v.latitude").alias("max_lat"),
         F.avg("_v.longitude").alias("centre_lon"), F.avg("_v.latitude").alias("centre_lat"))
@@ -81,7 +75,7 @@ def line_length_check(points: DataFrame, low: float = 0.5, high: float = 2.0) ->
 
 def vertex_validation(points: DataFrame, zones: DataFrame, margin: float = 0.1) -> DataFrame:
     """Vertices that are missing, impossible, or outside their zone's valid box grown by ``margin``."""
-    v = _vertices(points)
+    v = points.select(*OBS_KEY, "point_index", "longitude", "latitude")
     boxes = broadcast_catalog(valid_boxes(zones))
     v = v.join(boxes, "zone", "left")
     lon, lat = F.col("longitude"), F.col("latitude")
@@ -91,8 +85,10 @@ def vertex_validation(points: DataFrame, zones: DataFrame, margin: float = 0.1)
     reason = (F.when(lon.isNull() | lat.isNull(), F.lit("missing"))
               .when(~lon.between(-180.0, 180.0) | ~lat.between(-90.0, 90.0), F.lit("out_of_range"))
               .when(outside, F.lit("outside_zone")))
-    return v.select(*OBS_KEY, "point_index", "longitude", "latitude", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    failing = v.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    # one failing vertex for each key, also where two polls share it
+    return failing.groupBy(*OBS_KEY, "point_index").agg(
+        F.min(F.struct("longitude", "latitude", "reason")).alias("_v")).select(*OBS_KEY, "point_index", "_v.*")
 
 
 def zone_cells(zones: DataFrame, cell: float = MATCH_CELL_DEGREES) -> DataFrame:

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.geo import cell_index
 from roadcast.functions.timeutil import utc_date
+from roadcast.operators.components import connected_components
 from roadcast.operators.observations import OBS_KEY, nonnull_sum, top_k
-from roadcast.session import shared_dir
+from roadcast.session import shared_dir, stored
 from roadcast.sources.catalog import broadcast_catalog
 
 DEFAULT_CELL = 0.01
-# Rounds between reliable checkpoints in iterative jobs (rounds in between are persisted).
-CHECKPOINT_EVERY = 5
 POINT_COLUMNS = ["zone", "polled_at", "item_pos", "type", "incident_id", "icon_category", "magnitude_of_delay",
                  "start_time", "end_time", "from_location", "to_location", "length_meters", "delay_seconds",
                  "time_validity", "geometry_type", "point_index", "longitude", "latitude"]
@@ -78,45 +77,28 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def incident_clusters(points: DataFrame, cell: float = DEFAULT_CELL, max_iterations: int = 200) -> DataFrame:
+def incident_clusters(points: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """Connected components of a zone-day's incidents linked by shared grid cells.
 
-    Nodes are (zone, day, incident_id); each node is linked to the cells its
-    complete vertices occupy that day. Minimum-label propagation alternates
-    "cell label = least label of its nodes" and "node label = least label of its
-    cells" until no label changes. Each round is two grouped aggregates and two
-    equi-joins; a hot cell is absorbed by partial aggregation.
+    Every incident is linked to the least incident of each cell that its complete vertices occupy that day,
+    so a crowded cell adds one link for each incident, not one for each pair.
     """
-    nodes_cells = (_with_cell(_complete(points).where(F.col("incident_id").isNotNull()), cell)
-                   .select("zone", utc_date(F.col("polled_at")).alias("day"), "incident_id", "cell_x", "cell_y")
-                   .distinct())
-    edges = _checkpointed(nodes_cells)
     group = ["zone", "day"]
-    labels = _checkpointed(edges.select(*group, "incident_id").distinct().withColumn("label", F.col("incident_id")))
-    previous = None
-    for iteration in range(1, max_iterations + 1):
-        cell_labels = (edges.join(labels, [*group, "incident_id"])
-                       .groupBy(*group, "cell_x", "cell_y").agg(F.min("label").alias("cell_label")))
-        new = (edges.join(cell_labels, [*group, "cell_x", "cell_y"])
-               .groupBy(*group, "incident_id").agg(F.min("cell_label").alias("new_label")))
-        joined = labels.join(new, [*group, "incident_id"], "left").select(
-            *group, "incident_id", "label",
-            F.least("label", F.coalesce("new_label", "label")).alias("next"))
-        # persist each round; every few rounds write a reliable checkpoint to bound the lineage
-        joined = _checkpointed(joined) if iteration % CHECKPOINT_EVERY == 0 else joined.persist()
-        # a full count materializes every partition of this round before the previous one is released
-        changed = joined.where(F.col("next") != F.col("label")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = joined
-        labels = joined.select(*group, "incident_id", F.col("next").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("incident_clusters did not converge; raise max_iterations")
-    sizes = labels.groupBy(*group, "label").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
-    return labels.join(sizes, [*group, "label"]).select(
-        "zone", "day", "incident_id", F.col("label").alias("cluster_id"), "cluster_size")
+    cells = (_with_cell(_complete(points).where(F.col("incident_id").isNotNull()), cell)
+             .select("zone", utc_date(F.col("polled_at")).alias("day"), "incident_id", "cell_x", "cell_y")
+             .distinct())
+    cells = stored(cells, "incident_cells")
+    cell_key = [*group, "cell_x", "cell_y"]
+    least = cells.groupBy(*cell_key).agg(F.min("incident_id").alias("least_id"))
+    links = cells.join(least, cell_key).select(
+        F.struct(*group, "incident_id").alias("incident"),
+        F.struct(*group, F.col("least_id").alias("incident_id")).alias("least"))
+    found = connected_components(links, "incident", "least").select(
+        "node.*", F.col("component.incident_id").alias("cluster_id"))
+    labels = cells.select(*group, "incident_id").distinct().join(found, [*group, "incident_id"], "left")
+    labels = labels.withColumn("cluster_id", F.coalesce("cluster_id", "incident_id"))
+    sizes = labels.groupBy(*group, "cluster_id").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
+    return labels.join(sizes, [*group, "cluster_id"]).select(*group, "incident_id", "cluster_id", "cluster_size")
 
 
 def line_centres(points: DataFrame) -> DataFrame:
@@ -127,8 +109,8 @@ def line_centres(points: DataFrame) -> DataFrame:
         F.min("delay_seconds").alias("delay_seconds"))
 
 
-def hotspot_kmeans(points: DataFrame, k: int = 5, iterations: int = 20, tolerance: float = 1e-7) -> DataFrame:
-    """Per zone, ``k`` congestion areas found by Lloyd's iterations on observation line centres.
+def hotspot_kmeans(points: DataFrame, k: int = 5, tolerance: float = 1e-7) -> DataFrame:
+    """Per zone, ``k`` congestion areas found by Lloyd's iterations on observation line centres until they settle.
 
     Start centroids are the ``k`` centres with the smallest hash of the
     observation key (deterministic). Each iteration attaches the zone's k
@@ -150,7 +132,7 @@ def hotspot_kmeans(points: DataFrame, k: int = 5, iterations: int = 20, toleranc
             ((F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2).alias("d"), c["cluster"].alias("cluster")))
         return with_c.withColumn("cluster", F.array_min(dist)["cluster"]).drop("_c")
 
-    for _ in range(iterations):
+    while True:
         assigned = assign(cent)
         new = assigned.groupBy("zone", "cluster").agg(F.avg("x").alias("nx"), F.avg("y").alias("ny"))
         moved = cent.join(new, ["zone", "cluster"], "left").select(

@@ -8,7 +8,7 @@ built, so ingest is stateless and one response never becomes one task's group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions import incident_json as J
@@ -70,25 +70,33 @@ def _zone_topics(zones: DataFrame) -> DataFrame:
     return broadcast_catalog(zones.select("zone", "topic"))
 
 
-def poll_ingest(responses: DataFrame, zones: DataFrame) -> DataFrame:
+def _kept_positions() -> Column:
+    """Places of the kept items in the response, comma-separated; null when all were kept."""
+    places = F.filter(F.transform("items", lambda item, k: F.when(J.item_is_kept(item), k)), lambda k: k.isNotNull())
+    return F.when(F.col("_n") > F.size("_kept"), F.array_join(places.cast("array<string>"), ",")).alias("item_positions")
+
+
+def poll_ingest(responses: DataFrame, zones: DataFrame, positions: bool = False) -> DataFrame:
     """Exactly one message per distinct fetch: outcome, counts and the flat-record JSON array.
 
     Failed and empty polls give ``[]``. Each zone's rows are independent, so one
-    zone's failures never affect another zone's messages.
+    zone's failures never affect another zone's messages. With ``positions``, a
+    column ``item_positions`` lists where the kept items stood in the response,
+    for messages that leave some out.
     """
     df = with_outcome(distinct_fetches(responses, ["fetch_id", "zone", "polled_at", "status", "body"]))
     df = df.select("fetch_id", "zone", "polled_at", "outcome", F.size("items").alias("_n"),
-                   F.filter("items", J.item_is_kept).alias("_kept"))
+                   F.filter("items", J.item_is_kept).alias("_kept"), *(["items"] if positions else []))
     value = F.to_json(F.transform("_kept", J.flat_record), {"ignoreNullFields": "false"})
     out = df.select(
         "fetch_id", "zone", "polled_at", "outcome",
         F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_kept")).cast("int").alias("n_formatted"),
         F.when(F.col("_kept").isNull(), 0).otherwise(F.col("_n") - F.size("_kept")).cast("int")
         .alias("n_rejected"),
-        F.coalesce(value, F.lit("[]")).alias("value"))
+        F.coalesce(value, F.lit("[]")).alias("value"), *([_kept_positions()] if positions else []))
     out = out.join(_zone_topics(zones), "zone", "left")
     return out.select("fetch_id", "zone", "polled_at", "topic", "outcome",
-                      "n_formatted", "n_rejected", "value")
+                      "n_formatted", "n_rejected", "value", *(["item_positions"] if positions else []))
 
 
 def ingest_chunked(responses: DataFrame, zones: DataFrame, max_items: int = 500) -> DataFrame:

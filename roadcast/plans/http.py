@@ -70,7 +70,7 @@ def run_poll_stream(spark: SparkSession, data_dir: str, interval_seconds: int =
     stream = (spark.readStream.format("incident_poll")
               .option("interval_seconds", str(interval_seconds))
               .option("start_epoch", str(int(lo) // interval_seconds * interval_seconds))
-              .option("end_epoch", str(int(hi)))
+              .option("end_epoch", str(int(hi))).option("catch_up", "true")
               .option("zones", ";".join(f"{z}|{b}" for z, b in zone_list))
               .option("host", host).option("transport", transport).option("api_key", api_key)
               .option("url_path", URL_PATH).option("fields", FIELDS_SELECTOR)

@@ -156,7 +156,7 @@ def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1
     records = _records_stream(spark, data_dir, run)
     summary_path = os.path.join(run.out, "summary")
     late_path = os.path.join(run.out, "late")
-    q1 = M.start_query(M.zone_summary_stream(records, zones, window, lateness_seconds), "zone_summary",
+    q1 = M.start_query(M.zone_summary_stream(records, zones, window, lateness_seconds, final_only=True), "zone_summary",
                   run.checkpoint("summary"), "append", path=summary_path)
     q2 = M.start_query(M.late_records_stream(records, zones, lateness_seconds), "late_records",
                   run.checkpoint("late"), "append", path=late_path)

@@ -136,12 +136,16 @@ class _ZoneSlice(InputPartition):
 
 
 class PollStreamReader(DataSourceStreamReader):
-    """Offsets are poll ticks; each batch polls every zone for each new tick."""
+    """Offsets are poll ticks; each batch polls every zone for the latest tick.
+
+    Ticks missed during an outage are skipped, unless ``catch_up`` is set to replay a recorded span.
+    """
 
     def __init__(self, options: dict, schema: StructType):
         self.interval_s = int(options.get("interval_seconds", "86400"))
         self.first_tick = int(options.get("start_epoch", str(int(time.time()) // self.interval_s * self.interval_s)))
         self.last_epoch = int(options["end_epoch"]) if "end_epoch" in options else None
+        self.catch_up = str(options.get("catch_up", "false")).lower() == "true"
         self.partitions_n = int(options.get("partitions", "4"))
         self.host = options["host"]
         self.language = options.get("language", "fr-FR")
@@ -161,7 +165,8 @@ class PollStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         n = max(1, self.partitions_n)
-        return [_ZoneSlice(self.zones[i::n], start["tick"] + self.interval_s, end["tick"]) for i in range(n)]
+        first = start["tick"] + self.interval_s if self.catch_up else end["tick"]
+        return [_ZoneSlice(self.zones[i::n], first, end["tick"]) for i in range(n)]
 
     def read(self, partition: _ZoneSlice):
         transport = (ServiceTransport(self.api_key) if self.transport == "service" else offline_transport)

@@ -226,3 +226,30 @@ def test_upsert_snapshot_keeps_the_table(spark):
     assert sorted(table.read(spark).collect()) == before == [("a", 2), ("b", 1)]
     table.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], "k string, v int"), 2)
     assert sorted(table.read(spark).collect()) == [("a", 2), ("b", 3), ("c", 1)]
+
+
+def test_backfill_keeps_records_that_arrive_later(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    run = RunFolders(spark, "late_backfill")
+    busiest = spark.read.parquet(f"{d}/messages.parquet").groupBy("topic").count().orderBy(F.desc("count"), "topic")
+    zones = spark.read.parquet(f"{d}/zones.parquet").join(busiest.limit(6), "topic", "left_semi")
+    early = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(2)) == 0
+    for where, fill in ((early, True), (~early, False)):
+        streams._land_topics(spark, d, run, where)
+        Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+        if fill:
+            Z.backfill_days(spark, run.topics, zones, run.tables, run.checkpoints, "2026-03-01", "2026-03-31")
+    got = Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
+    want = decode.topic_points(spark.read.parquet(os.path.join(d, "messages.parquet")), zones).select(*got.columns)
+    assert want.where(utc_date(F.col("polled_at")).between("2026-03-01", "2026-03-31")).count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_scheduled_run_keeps_item_positions(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    got = streams.run_scheduled_run(spark, d, day="2026-02-08")
+    want = batch.responses_to_points(spark, d).where("to_date(polled_at) = '2026-02-08'").select(*got.columns)
+    topics = spark.read.parquet(os.path.join(d, "zones.parquet")).where("topic is not null").select("zone")
+    want = want.join(topics, "zone", "left_semi")
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
