@@ -75,7 +75,8 @@ class _Model:
         magnitude = np.minimum((self.sums <= inside[:, None]).sum(1), _MAGNITUDES - 1)
         start, width = self._slot(magnitude)
         ids = (1 << magnitude >> 1) + np.maximum(value - start, 0) // width
-        return np.where(value < self.border1, self.seen[0], np.where(value < self.border2, self.seen[1], ids))
+        ids = np.where(value < self.border1, self.seen[0], np.where(value < self.border2, self.seen[1], ids))
+        return np.clip(ids, 0, LARGEST_ID)  # damaged input can lead anywhere; the checksum tells
 
     def learn(self, ids: np.ndarray) -> None:
         """Adapt shares, counts and guesses to the id that came."""

@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], links: DataFr
     judged = _judged(pages.select(F.col(f"`{id_column}`").alias("page_id"), url_host(url).alias("host"),
                                   url_path(url).alias("path"), _address(url).alias("address")), rules)
     edges = links.select(_address(F.col("from_url")).alias("one"), _address(F.col("to_url")).alias("two"))
-    groups = stored(connected_components(edges, "one", "two"), "aliases")
+    groups = stored(connected_components(edges, "one", "two"), "aliases", "none")
     whole = F.concat(F.lit("x://"), F.col("node"))
     ends = _judged(groups.withColumn("host", url_host(whole)).withColumn("path", url_path(whole)), rules)
     verdicts = (ends.where("ruled is not null").groupBy("component")
