@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     now = stored(edges.where(F.col(left) != F.col(right))
                  .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-                 .distinct(), "edges")
+                 .distinct(), "edges", "none")
     seen = None
     while True:
         state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.hash("high", "low"))).first()
@@ -43,4 +43,4 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             return now.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
                 now.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
         seen = state
-        now = stored(_small_star(_large_star(now)), "edges")
+        now = stored(_small_star(_large_star(now)), "edges", "none")

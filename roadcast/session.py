@@ -74,10 +74,14 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base, "roadcast", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that later steps don't compute it again."""
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+    """Write a table to the shared folder and read it back, so that later steps don't compute it again.
+
+    Each compressed file takes native buffers that stay until the next garbage collection, so small tables
+    that are written again and again are better left uncompressed (``none``).
+    """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
