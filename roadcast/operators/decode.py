@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import incident_json as J
 from roadcast.functions.timeutil import iso_instant
-from roadcast.sources.catalog import broadcast_catalog, topic_zones
+from roadcast.sources.catalog import topic_zones
 
 RECORD_KEY = ["topic", "partition", "offset"]
 # Schema of a zone table row.
@@ -56,7 +56,7 @@ def catalog_records(messages: DataFrame, zones: DataFrame, dedupe: bool = True)
     """Records on catalog topics with their zone and poll instant."""
     if dedupe:
         messages = distinct_records(messages)
-    recs = messages.join(broadcast_catalog(topic_zones(zones)), "topic")
+    recs = messages.join(topic_zones(zones), "topic")
     return recs.withColumn("polled_at", record_polled_at())
 
 
@@ -119,7 +119,7 @@ def topic_points(messages: DataFrame, zones: DataFrame) -> DataFrame:
 def message_quarantine(messages: DataFrame, zones: DataFrame) -> DataFrame:
     """Distinct records that yield no incident, with the first reason that applies."""
     topics = zones.where(F.col("topic").isNotNull()).select("topic").distinct().withColumn("_known", F.lit(True))
-    recs = distinct_records(messages, [*RECORD_KEY, "value"]).join(broadcast_catalog(topics), "topic", "left")
+    recs = distinct_records(messages, [*RECORD_KEY, "value"]).join(topics, "topic", "left")
     text = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(text)
     doc = J.parse_json_text(F.when(utf8, text))

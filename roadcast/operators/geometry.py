@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadcast.functions.geo import haversine_m, in_box
 from roadcast.functions.incident_json import SCALAR_NAMES
 from roadcast.operators.observations import OBS_KEY
-from roadcast.sources.catalog import broadcast_catalog, valid_boxes
+from roadcast.sources.catalog import valid_boxes
 
 # Cell size, in degrees, of the grid that pre-matches vertices to zone boxes.
 MATCH_CELL_DEGREES = 1.0
@@ -76,7 +76,7 @@ def line_length_check(points: DataFrame, low: float = 0.5, high: float = 2.0) ->
 def vertex_validation(points: DataFrame, zones: DataFrame, margin: float = 0.1) -> DataFrame:
     """Vertices that are missing, impossible, or outside their zone's valid box grown by ``margin``."""
     v = points.select(*OBS_KEY, "point_index", "longitude", "latitude")
-    boxes = broadcast_catalog(valid_boxes(zones))
+    boxes = valid_boxes(zones)
     v = v.join(boxes, "zone", "left")
     lon, lat = F.col("longitude"), F.col("latitude")
     outside = F.col("lon_min").isNotNull() & ~in_box(
@@ -106,7 +106,7 @@ def bbox_match(points: DataFrame, zones: DataFrame, carry: tuple[str, ...] = (),
     v = points.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
         *OBS_KEY, *carry, "longitude", "latitude",
         F.floor(F.col("longitude") / cell).alias("_cx"), F.floor(F.col("latitude") / cell).alias("_cy"))
-    cells = broadcast_catalog(zone_cells(zones, cell))
+    cells = zone_cells(zones, cell)
     m = v.join(cells, ["_cx", "_cy"]).where(
         in_box(F.col("longitude"), F.col("latitude"), F.col("lon_min"), F.col("lat_min"),
                F.col("lon_max"), F.col("lat_max")))
@@ -164,7 +164,7 @@ def filtered_points(points: DataFrame, zones: DataFrame) -> DataFrame:
     and the semi-join back to the rows reuse that partitioning.
     """
     rows = _by_observation(points)
-    boxes = broadcast_catalog(valid_boxes(zones))
+    boxes = valid_boxes(zones)
     inside = (rows.join(boxes, "zone")
               .where(in_box(F.col("longitude"), F.col("latitude"), F.col("lon_min"), F.col("lat_min"),
                             F.col("lon_max"), F.col("lat_max")))

@@ -17,7 +17,6 @@ from roadcast.functions.timeutil import utc_date
 from roadcast.operators.components import connected_components
 from roadcast.operators.observations import OBS_KEY, nonnull_sum, top_k
 from roadcast.session import shared_dir, stored
-from roadcast.sources.catalog import broadcast_catalog
 
 DEFAULT_CELL = 0.01
 POINT_COLUMNS = ["zone", "polled_at", "item_pos", "type", "incident_id", "icon_category", "magnitude_of_delay",
@@ -127,7 +126,7 @@ def hotspot_kmeans(points: DataFrame, k: int = 5, tolerance: float = 1e-7) -> Da
     def assign(cent_df: DataFrame) -> DataFrame:
         # one row per zone holding its k centroids; bounded by catalog size times k
         arrays = cent_df.groupBy("zone").agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("_c"))
-        with_c = centres.join(broadcast_catalog(arrays), "zone")
+        with_c = centres.join(arrays, "zone")
         dist = F.transform("_c", lambda c: F.struct(
             ((F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2).alias("d"), c["cluster"].alias("cluster")))
         return with_c.withColumn("cluster", F.array_min(dist)["cluster"]).drop("_c")

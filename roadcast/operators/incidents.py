@@ -70,8 +70,15 @@ def incident_history(points: DataFrame) -> DataFrame:
                       seconds_between(F.col("first_seen"), F.col("_first.start_time")).alias("report_lag_s"))
 
 
+VERSION_COLUMNS = [*INCIDENT_KEY, "version", "valid_from", "valid_to", "is_current", *TRACKED]
+
+
 def incident_scd2(points: DataFrame) -> DataFrame:
-    """Versioned incident dimension: a new version whenever tracked attributes change."""
+    """Versioned incident dimension: a new version whenever tracked attributes change.
+
+    ``opened_pos`` is the item position of the observation that opened the version; merging needs it to tell
+    later items of the same poll.
+    """
     obs = _with_id(observations(points, ["incident_id", *TRACKED]))
     w = Window.partitionBy(*INCIDENT_KEY).orderBy("polled_at", "item_pos")
     prev = [F.lag(c).over(w) for c in TRACKED]
@@ -85,16 +92,16 @@ def incident_scd2(points: DataFrame) -> DataFrame:
     wv = Window.partitionBy(*INCIDENT_KEY).orderBy("version")
     out = starts.select(
         *INCIDENT_KEY, "version", F.col("polled_at").alias("valid_from"),
-        F.lead("polled_at").over(wv).alias("valid_to"), *TRACKED)
+        F.lead("polled_at").over(wv).alias("valid_to"), *TRACKED, F.col("item_pos").alias("opened_pos"))
     out = out.withColumn("is_current", F.col("valid_to").isNull())
-    return out.select(*INCIDENT_KEY, "version", "valid_from", "valid_to", "is_current", *TRACKED)
+    return out.select(*VERSION_COLUMNS, "opened_pos")
 
 
 def merge_scd2(dimension: DataFrame, points: DataFrame) -> DataFrame:
     """Merge newer observations into an existing versioned dimension, closing superseded versions.
 
     Each incident's current version seeds the change detection over its new
-    observations (those polled after the version opened); new versions continue
+    observations (those after the one that opened it); new versions continue
     its numbering and the old current version gets ``valid_to`` and loses
     ``is_current``. Untouched incidents and closed history pass through. An
     observation older than an incident's current version cannot be merged this
@@ -102,9 +109,10 @@ def merge_scd2(dimension: DataFrame, points: DataFrame) -> DataFrame:
     """
     cur = dimension.where(F.col("is_current"))
     obs = _with_id(observations(points, ["incident_id", *TRACKED]))
-    obs = obs.join(cur.select(*INCIDENT_KEY, F.col("valid_from").alias("_cur_from")), INCIDENT_KEY, "left")
-    obs = obs.where(F.col("_cur_from").isNull() | (F.col("polled_at") > F.col("_cur_from"))).drop("_cur_from")
-    seeds = cur.select(*INCIDENT_KEY, F.col("valid_from").alias("polled_at"), F.lit(-1).alias("item_pos"),
+    opened = F.struct(F.col("valid_from").alias("polled_at"), F.col("opened_pos").alias("item_pos"))
+    obs = obs.join(cur.select(*INCIDENT_KEY, opened.alias("_opened")), INCIDENT_KEY, "left")
+    obs = obs.where(F.col("_opened").isNull() | (F.struct("polled_at", "item_pos") > F.col("_opened"))).drop("_opened")
+    seeds = cur.select(*INCIDENT_KEY, F.col("valid_from").alias("polled_at"), F.col("opened_pos").alias("item_pos"),
                        *TRACKED, F.col("version").alias("_base"), F.lit(True).alias("_seed"))
     rows = obs.withColumn("_base", F.lit(0)).withColumn("_seed", F.lit(False)).unionByName(seeds)
     w = Window.partitionBy(*INCIDENT_KEY).orderBy("polled_at", "item_pos")
@@ -119,15 +127,10 @@ def merge_scd2(dimension: DataFrame, points: DataFrame) -> DataFrame:
     starts = starts.withColumn("version", (F.col("_base") + F.col("_k")).cast("int"))
     wv = Window.partitionBy(*INCIDENT_KEY).orderBy("version")
     fresh = starts.select(*INCIDENT_KEY, "version", F.col("polled_at").alias("valid_from"),
-                          F.lead("polled_at").over(wv).alias("valid_to"), *TRACKED, "_seed")
+                          F.lead("polled_at").over(wv).alias("valid_to"), *TRACKED, F.col("item_pos").alias("opened_pos"))
     fresh = fresh.withColumn("is_current", F.col("valid_to").isNull())
-    # a seed row is the existing current version: keep its own opening time and attributes
-    fresh = fresh.join(cur.select(*INCIDENT_KEY, "version", F.col("valid_from").alias("_vf")),
-                       [*INCIDENT_KEY, "version"], "left").withColumn(
-        "valid_from", F.coalesce(F.when(F.col("_seed"), F.col("_vf")), F.col("valid_from"))).drop("_vf", "_seed")
-    history = dimension.where(~F.col("is_current"))
-    cols = [*INCIDENT_KEY, "version", "valid_from", "valid_to", "is_current", *TRACKED]
-    return history.select(*cols).unionByName(fresh.select(*cols))
+    cols = [*VERSION_COLUMNS, "opened_pos"]
+    return dimension.where(~F.col("is_current")).select(*cols).unionByName(fresh.select(*cols))
 
 
 def poll_diff(points: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions import incident_json as J
-from roadcast.functions.timeutil import epoch_seconds, utc_date
-from roadcast.sources.catalog import broadcast_catalog, parse_bbox
+from roadcast.functions.timeutil import epoch_seconds, utc_date, utc_instant
+from roadcast.sources.catalog import parse_bbox
 
 OK = "ok"
 
@@ -67,7 +67,7 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def _zone_topics(zones: DataFrame) -> DataFrame:
-    return broadcast_catalog(zones.select("zone", "topic"))
+    return zones.select("zone", "topic")
 
 
 def _kept_positions() -> Column:
@@ -188,7 +188,7 @@ def request_build(polls: DataFrame, zones: DataFrame, host: str,
     """
     boxes = parse_bbox(zones).where(F.col("is_valid")).select(
         "zone", F.regexp_replace("bbox", r"\s", "").alias("_bbox"))
-    p = polls.select("zone", "polled_at").distinct().join(broadcast_catalog(boxes), "zone")
+    p = polls.select("zone", "polled_at").distinct().join(boxes, "zone")
     url = F.concat(
         F.lit(f"https://{host}{URL_PATH}?bbox="), F.col("_bbox"),
         F.lit(f"&fields={FIELDS_SELECTOR}&language={language}&t="),
@@ -217,5 +217,35 @@ def zone_health_daily(responses: DataFrame) -> DataFrame:
 
 def responses_to_incidents_for_points(responses: DataFrame, zones: DataFrame) -> DataFrame:
     """Typed incidents of ok fetches whose zone has a topic (the ones that reach a zone table)."""
-    topics = broadcast_catalog(zones.where(F.col("topic").isNotNull()).select("zone").distinct())
+    topics = zones.where(F.col("topic").isNotNull()).select("zone").distinct()
     return response_incidents(responses.join(topics, "zone", "left_semi"))
+
+
+def due_polls(responses: DataFrame, zones: DataFrame, as_of=None, run_hour: int = 10,
+              retry_seconds: int = 300) -> DataFrame:
+    """Zones with a valid box that the next daily run has to poll, and why.
+
+    Runs start at ``run_hour`` UTC. A zone not polled since the current run's start is ``scheduled``, once
+    however many runs it missed; one whose only poll since then failed gets a ``retry``. ``as_of`` defaults
+    to the latest poll. Response bodies are parsed for the current run only.
+    """
+    now = responses.select(F.max("polled_at")).scalar() if as_of is None else utc_instant(as_of)
+
+    def run_start(at: Column) -> Column:
+        offset = F.lit(run_hour * 3600)
+        return F.floor((F.unix_seconds(at) - offset) / F.lit(86400)) * F.lit(86400) + offset
+
+    polls = responses.where(F.col("polled_at") <= now)
+    last = polls.groupBy("zone").agg(F.max("polled_at").alias("last"))
+    recent = with_outcome(polls.where(F.unix_seconds("polled_at") >= run_start(now)))
+    recent = recent.groupBy("zone", "polled_at").agg(F.bool_or(F.col("outcome") == OK).alias("ok"))
+    recent = recent.groupBy("zone").agg(F.count(F.lit(1)).alias("n"), F.bool_or("ok").alias("ok"))
+    due = (parse_bbox(zones).where("is_valid").select("zone").join(last, "zone", "left").join(recent, "zone", "left")
+           .where(now.isNotNull() & (F.col("n").isNull() | ((F.col("n") == 1) & ~F.col("ok")))))
+    retry = F.col("n").isNotNull()
+    missed = F.floor((run_start(now) - run_start(F.col("last"))) / F.lit(86400)) - F.lit(1)
+    return due.select(
+        "zone", F.when(retry, F.lit("retry")).otherwise(F.lit("scheduled")).alias("reason"),
+        F.when(retry, F.timestamp_micros(F.unix_micros("last") + F.lit(retry_seconds * 1_000_000)))
+        .otherwise(F.timestamp_seconds(run_start(now))).alias("due_at"),
+        F.when(retry, F.lit(0)).otherwise(missed).cast("bigint").alias("n_missed"))

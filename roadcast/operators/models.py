@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from roadcast.functions.timeutil import utc_date, utc_hour, utc_instant
 from roadcast.operators.incidents import INCIDENT_KEY
 from roadcast.operators.observations import OBS_KEY, earliest_by, latest_by, nonnull_sum
-from roadcast.sources.catalog import broadcast_catalog
 
 DEFAULT_CUTOFF = "2026-04-06 00:00:00"
 LONG_HOURS = 6
@@ -55,18 +54,18 @@ def _zone_indexer(out: str = "f_zone") -> StringIndexer:
     return StringIndexer(inputCol="zone", outputCol=out, handleInvalid="keep", stringOrderType="alphabetAsc")
 
 
-def delay_model(points: DataFrame, cutoff=DEFAULT_CUTOFF, min_group: int = 20) -> DataFrame:
+def delay_model(points: DataFrame, cutoff=DEFAULT_CUTOFF, prior: int = 20) -> DataFrame:
     """Predict an observation's delay from its length, magnitude and category.
 
     Reported delay grows with the incident's length at a rate set mostly by its
     magnitude, so the model learns median delay-per-metre rates from the
-    training period - per (magnitude, category) where the group has at least
-    ``min_group`` observations, else per magnitude, else overall - and predicts
+    training period per (magnitude, category), per magnitude and overall. A
+    group's rate is blended with the wider group's, which weighs as much as
+    ``prior`` observations, so that small groups lean on it. The prediction is
     length times rate. Observations without a usable length fall back to the
     median delay of their (category, magnitude) group. Rates are learned with
     ``percentile_approx`` (a mergeable sketch, so a large group never has to fit
-    in one task) and the rate tables, bounded by the code domains, are
-    broadcast after a size check. Scores every observation at or after
+    in one task); the rate tables are bounded by the code domains. Scores every observation at or after
     ``cutoff`` that has a delay.
     """
     obs = points.groupBy(*OBS_KEY).agg(
@@ -84,16 +83,21 @@ def delay_model(points: DataFrame, cutoff=DEFAULT_CUTOFF, min_group: int = 20) -
     m, cat = F.col("magnitude_of_delay"), F.col("icon_category")
     by_mc = (rated.groupBy(m.alias("_m"), cat.alias("_c"))
              .agg(med("_rate").alias("r_mc"), F.count(F.lit(1)).alias("n_mc")))
-    by_m = rated.groupBy(m.alias("_m")).agg(med("_rate").alias("r_m"))
+    by_m = rated.groupBy(m.alias("_m")).agg(med("_rate").alias("r_m"), F.count(F.lit(1)).alias("n_m"))
     by_cm_delay = train.groupBy(m.alias("_m"), cat.alias("_c")).agg(med("delay_seconds").alias("d_cm"))
     r_all = rated.select(med("_rate")).scalar()
     d_all = train.select(med("delay_seconds")).scalar()
     same_mc = m.eqNullSafe(F.col("_m")) & cat.eqNullSafe(F.col("_c"))
     scored = (test
-              .join(broadcast_catalog(by_mc), same_mc, "left").drop("_m", "_c")
-              .join(broadcast_catalog(by_m), m.eqNullSafe(F.col("_m")), "left").drop("_m")
-              .join(broadcast_catalog(by_cm_delay), same_mc, "left").drop("_m", "_c"))
-    rate = F.coalesce(F.when(F.col("n_mc") >= min_group, F.col("r_mc")), F.col("r_m"), r_all)
+              .join(by_mc, same_mc, "left").drop("_m", "_c")
+              .join(by_m, m.eqNullSafe(F.col("_m")), "left").drop("_m")
+              .join(by_cm_delay, same_mc, "left").drop("_m", "_c"))
+
+    def blend(rate: str, n: str, wider: Column) -> Column:
+        weight = F.col(n) / (F.col(n) + F.lit(prior))
+        return F.coalesce(F.col(rate) * weight + wider * (F.lit(1.0) - weight), wider)
+
+    rate = blend("r_mc", "n_mc", blend("r_m", "n_m", r_all))
     pred = F.when(has_len, F.col("length_meters") * rate).otherwise(F.coalesce(F.col("d_cm"), d_all))
     return scored.select(*OBS_KEY, F.greatest(pred, F.lit(0.0)).alias("pred_delay"))
 

@@ -18,7 +18,7 @@ from roadcast.operators.ingest import (DEFAULT_CATEGORIES, DEFAULT_HOST, DEFAULT
                                       FIELDS_SELECTOR, URL_PATH, request_build)
 from roadcast.session import read_table, run_dir, ship_package
 from roadcast.sources import http as H
-from roadcast.sources.catalog import BROADCAST_MAX_ZONES, parse_bbox
+from roadcast.sources.catalog import parse_bbox
 
 def run_http_fetch(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST, transport=None,
                    concurrency: int = 8) -> DataFrame:
@@ -53,9 +53,7 @@ def run_poll_stream(spark: SparkSession, data_dir: str, interval_seconds: int =
     the stream is drained with a processing-time trigger and its rows landed.
     """
     zones = parse_bbox(read_table(spark, data_dir, "zones")).where(F.col("is_valid"))
-    # the catalog is configuration; its size is checked before it becomes source options
-    if zones.count() > BROADCAST_MAX_ZONES:
-        raise ValueError("zone catalog too large to poll from one source")
+    # the catalog is configuration: its zones become source options
     zone_list = [(r["zone"], r["bbox"].replace(" ", "")) for r in zones.select("zone", "bbox").collect()]
     span = read_table(spark, data_dir, "responses").agg(
         F.min(epoch_seconds(F.col("polled_at"))).alias("lo"), F.max(epoch_seconds(F.col("polled_at"))).alias("hi"))

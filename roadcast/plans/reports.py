@@ -1,16 +1,25 @@
 """Report jobs over the zone point tables (and the catalog, topics and responses where needed).
 
-Each job takes ``(spark, data_dir, **parameters)`` and returns a lazy DataFrame.
+Each job takes ``(spark, data_dir, **parameters)`` and returns a DataFrame. Jobs that keep a table write it to
+a new run folder under the shared checkpoint folder and return it as read back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.operators import analytics, geometry, grid, incidents, models, quality
-from roadcast.operators.decode import topic_points
-from roadcast.session import read_table
+from roadcast.functions.timeutil import utc_date, utc_instant
+from roadcast.operators import analytics, dashboard, geometry, grid, incidents, models, quality
+from roadcast.operators.decode import message_incidents, topic_points
+from roadcast.session import read_table, run_dir, stored
+from roadcast.sources.catalog import TABLE_SUFFIX
+from roadcast.sources.versions import VersionedTable
+
+
+DEFAULT_CUT = "2026-03-15 00:00:00"
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +30,11 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zones")
 
 
+def _kept_table(rows: DataFrame, label: str, partitions: dict[str, Column] | None = None) -> DataFrame:
+    """Write a job's table and read it back."""
+    return VersionedTable(run_dir(rows.sparkSession, label), rows.schema).replace(rows, partitions)
+
+
 def run_category_filter(spark, data_dir, categories=None):
     return geometry.category_filter(_points(spark, data_dir), categories)
 
@@ -89,8 +103,14 @@ def run_incident_history(spark, data_dir):
     return incidents.incident_history(_points(spark, data_dir))
 
 
-def run_incident_scd2(spark, data_dir):
-    return incidents.incident_scd2(_points(spark, data_dir))
+def run_incident_scd2(spark, data_dir, cut: str = DEFAULT_CUT):
+    """Build the dimension table from the polls before ``cut`` and merge the later ones into it."""
+    points = _points(spark, data_dir)
+    later = F.col("polled_at") >= utc_instant(cut)
+    first = incidents.incident_scd2(points.where(~later))
+    table = VersionedTable(run_dir(spark, "incident_scd2"), first.schema)
+    merged = table.replace(incidents.merge_scd2(table.replace(first), points.where(later)))
+    return merged.select(*incidents.VERSION_COLUMNS)
 
 
 def run_poll_diff(spark, data_dir):
@@ -114,7 +134,9 @@ def run_incident_duration_stats(spark, data_dir):
 
 
 def run_points_dedup(spark, data_dir):
-    return quality.points_dedup(_points(spark, data_dir))
+    """Rewrite each zone's table without repeated rows; return the rows of all tables."""
+    return _kept_table(quality.points_dedup(_points(spark, data_dir)), "points_dedup",
+                       {"table_name": F.concat("zone", F.lit(TABLE_SUFFIX))})
 
 
 def run_sink_reconciliation(spark, data_dir):
@@ -140,7 +162,31 @@ def run_qa_sample(spark, data_dir, fraction: float = 0.01, seed: int = 7):
 
 
 def run_zone_summary(spark, data_dir, window: str = "1 day"):
-    return analytics.zone_summary(_points(spark, data_dir), window)
+    """Write the dashboard's summary table, partitioned by window day."""
+    return _kept_table(analytics.zone_summary(_points(spark, data_dir), window), "zone_summary",
+                       {"window_day": utc_date(F.col("window_start"))})
+
+
+def run_dashboard_tables(spark, data_dir):
+    """Write the dashboard's fact table, by poll day, and the summary made from it; return the facts."""
+    facts = _kept_table(dashboard.incident_facts(_points(spark, data_dir)), "incident_facts",
+                        {"facts_day": F.col("poll_day")})
+    _kept_table(analytics.zone_summary(facts), "dashboard_summary", {"window_day": utc_date(F.col("window_start"))})
+    return facts
+
+
+def run_incident_map_export(spark, data_dir, as_of=None):
+    """Write the map features in effect at ``as_of`` (the latest poll by default) as text files, apart by zone."""
+    points = _points(spark, data_dir)
+    at = points.select(F.max("polled_at")).scalar() if as_of is None else utc_instant(as_of)
+    features = stored(dashboard.map_features(points, at), "map_features")
+    (features.select("feature", F.col("zone").alias("map")).repartition("map").write.partitionBy("map")
+     .text(os.path.join(run_dir(spark, "incident_map_export"), "features")))
+    return features
+
+
+def run_peak_active_incidents(spark, data_dir):
+    return dashboard.peak_active_incidents(_points(spark, data_dir))
 
 
 def run_zone_daily_rank(spark, data_dir):
@@ -207,20 +253,19 @@ def run_delay_forecast(spark, data_dir, horizon_days: int = 7):
     return models.delay_forecast(_points(spark, data_dir), horizon_days)
 
 
-def run_incident_latest_merge(spark, data_dir, cut: str = "2026-03-15 00:00:00"):
+def run_incident_latest_merge(spark, data_dir, cut: str = DEFAULT_CUT):
     """Upsert the topic observations into a current-incident table in two merges.
 
     Observations polled from ``cut`` on are merged first and the older ones
     after them, so older observations reach the table last and must not
     overwrite newer ones; the result equals a single merge of everything.
     """
-    from roadcast.functions.timeutil import utc_instant
-    from roadcast.operators.decode import message_incidents
     obs = message_incidents(read_table(spark, data_dir, "messages"), _zones(spark, data_dir))
-    obs = obs.where(F.col("incident_id").isNotNull()).select(
+    obs = stored(obs.where(F.col("incident_id").isNotNull()).select(
         "zone", "incident_id", "polled_at", "item_pos", "partition", "offset", "icon_category",
-        "magnitude_of_delay", "start_time", "end_time", "delay_seconds", "length_meters", "time_validity")
+        "magnitude_of_delay", "start_time", "end_time", "delay_seconds", "length_meters", "time_validity"),
+        "topic_observations")
     newer = F.col("polled_at") >= utc_instant(cut)
-    merged = incidents.merge_latest(incidents.merge_latest(None, obs.where(newer)), obs.where(~newer))
-    return merged.select("zone", "incident_id", "polled_at", "item_pos", "icon_category", "magnitude_of_delay",
-                         "start_time", "end_time", "delay_seconds", "length_meters", "time_validity")
+    table = VersionedTable(run_dir(spark, "incident_latest"), obs.schema)
+    current = table.replace(incidents.merge_latest(None, obs.where(newer)))
+    return table.replace(incidents.merge_latest(current, obs.where(~newer))).drop("partition", "offset")

@@ -1,8 +1,9 @@
-"""Streaming jobs over a data folder: the landed tables are replayed as topics and landing folders.
+"""Streaming jobs over a data folder: the landed tables are read as streams.
 
-Each job lands its input in a fresh run folder under the session's shared
-checkpoint folder (``spark.checkpoint.dir``), runs the streaming queries with
-the ``availableNow`` trigger, and returns the resulting table as a DataFrame.
+Each job runs its streaming queries with the ``availableNow`` trigger and returns the
+resulting table as a DataFrame. Tables and checkpoints go to a fresh run folder under the
+session's shared checkpoint folder (``spark.checkpoint.dir``). Jobs that stop part way land
+their input there in two portions.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.timeutil import utc_date, utc_instant
-from roadcast.session import read_table, run_dir
-from roadcast.sources.topics import mirror_table, read_topic_stream
+from roadcast.session import read_table, read_table_stream, run_dir
+from roadcast.sources.topics import TOPIC_SCHEMA, mirror_table, read_topic_stream
 from roadcast.streaming import ingest as SI
 from roadcast.streaming import monitors as M
 from roadcast.streaming import zone_tables as Z
@@ -45,19 +46,19 @@ def _messages(spark, data_dir):
     return read_table(spark, data_dir, "messages")
 
 
-def _land_topics(spark, data_dir, run: RunFolders, where=None) -> None:
-    msgs = _messages(spark, data_dir)
-    if where is not None:
-        msgs = msgs.where(where)
-    mirror_table(msgs, run.topics)
+def _records_stream(spark, data_dir) -> DataFrame:
+    return read_table_stream(spark, data_dir, "messages", TOPIC_SCHEMA)
+
+
+def _land_topics(spark, data_dir, run: RunFolders, where) -> None:
+    mirror_table(_messages(spark, data_dir).where(where), run.topics)
 
 
 def run_topic_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every catalog topic into its zone table; return all zone tables together."""
     run = RunFolders(spark, "topic_to_points")
     zones = _zones(spark, data_dir)
-    _land_topics(spark, data_dir, run)
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(_records_stream(spark, data_dir), zones, run.tables, run.checkpoints)
     return Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
 
 
@@ -67,10 +68,10 @@ def run_points_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
     zones = _zones(spark, data_dir)
     at = utc_instant(cut)
     _land_topics(spark, data_dir, run, F.col("timestamp") < at)
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     _land_topics(spark, data_dir, run, ~(F.col("timestamp") < at))
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     return Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
 
 
@@ -79,10 +80,9 @@ def run_points_backfill(spark: SparkSession, data_dir: str, day_from: str = "202
     """Fill the zone tables by stream, then backfill a day range twice; return the range's rows."""
     run = RunFolders(spark, "points_backfill")
     zones = _zones(spark, data_dir)
-    _land_topics(spark, data_dir, run)
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(_records_stream(spark, data_dir), zones, run.tables, run.checkpoints)
     for _ in range(2):
-        Z.backfill_days(spark, run.topics, zones, run.tables, run.checkpoints, day_from, day_to)
+        Z.backfill_days(_messages(spark, data_dir), zones, run.tables, run.checkpoints, day_from, day_to)
     rows = Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
     day = utc_date(F.col("polled_at"))
     return rows.where(day.between(F.lit(day_from).cast("date"), F.lit(day_to).cast("date")))
@@ -96,13 +96,13 @@ def run_scheduled_run(spark: SparkSession, data_dir: str, day: str = "2026-03-02
     todays = responses.where(utc_date(F.col("polled_at")) == F.lit(day).cast("date"))
     for _ in range(2):
         SI.publish_new_fetches(spark, todays, zones, run.topics)
-        Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+        Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     return Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
 
 
 def _land_responses(spark, data_dir, run: RunFolders, where) -> None:
     r = read_table(spark, data_dir, "responses").where(where)
-    r.orderBy("landed_at").write.mode("append").parquet(run.landing)
+    r.write.mode("append").parquet(run.landing)
 
 
 def run_ingest_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
@@ -117,11 +117,6 @@ def run_ingest_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
     return SI.ingested_messages(spark.read.parquet(run.topics))
 
 
-def _records_stream(spark, data_dir, run: RunFolders) -> DataFrame:
-    _land_topics(spark, data_dir, run)
-    return read_topic_stream(spark, run.topics)
-
-
 def _upsert(spark, run: RunFolders, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
     table = M.UpsertTable(os.path.join(run.out, name), keys)
     M.start_query(stream, name, run.checkpoint(name), "update", sink=table).awaitTermination()
@@ -133,13 +128,13 @@ def _upsert(spark, run: RunFolders, name: str, stream: DataFrame, keys: list[str
 
 def run_stream_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_point_counts")
-    stream = M.point_counts_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir))
+    stream = M.point_counts_stream(_records_stream(spark, data_dir), _zones(spark, data_dir))
     return M.point_counts_table(_upsert(spark, run, "point_counts", stream, ["zone", "polled_at", "item_pos"]))
 
 
 def run_stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_current_conditions")
-    stream = M.current_conditions_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir))
+    stream = M.current_conditions_stream(_records_stream(spark, data_dir), _zones(spark, data_dir))
     return M.current_conditions_table(_upsert(spark, run, "current", stream, ["zone", "incident_id"]))
 
 
@@ -153,7 +148,7 @@ def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1
     """
     run = RunFolders(spark, "stream_zone_summary")
     zones = _zones(spark, data_dir)
-    records = _records_stream(spark, data_dir, run)
+    records = _records_stream(spark, data_dir)
     summary_path = os.path.join(run.out, "summary")
     late_path = os.path.join(run.out, "late")
     q1 = M.start_query(M.zone_summary_stream(records, zones, window, lateness_seconds, final_only=True), "zone_summary",
@@ -171,22 +166,25 @@ def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1
 
 def run_stream_outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_outcome_monitor")
-    _land_responses(spark, data_dir, run, F.lit(True))
-    stream = M.outcome_monitor_stream(SI.read_landing_stream(spark, run.landing))
+    stream = M.outcome_monitor_stream(read_table_stream(spark, data_dir, "responses", SI.RESPONSE_SCHEMA))
     return _upsert(spark, run, "outcomes", stream, ["zone", "window_start", "outcome"])
 
 
 def run_stream_severe_alerts(spark: SparkSession, data_dir: str, min_magnitude: int = 3,
                              min_delay: float = 600.0) -> DataFrame:
+    """Send each incident's alert once (``out/sent``); return every incident's earliest severe sighting."""
     run = RunFolders(spark, "stream_severe_alerts")
-    stream = M.severe_alerts_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir),
-                                    min_magnitude, min_delay)
-    return _upsert(spark, run, "alerts", stream, ["zone", "incident_id"])
+    severe = M.severe_sightings(_records_stream(spark, data_dir), _zones(spark, data_dir), min_magnitude, min_delay)
+    sent = M.start_query(M.new_alerts_stream(severe), "new_alerts", run.checkpoint("sent"), "append",
+                         path=os.path.join(run.out, "sent"))
+    first = _upsert(spark, run, "alerts", M.first_severe_stream(severe), ["zone", "incident_id"])
+    sent.awaitTermination()
+    return first
 
 
 def run_stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_message_dedup")
-    stream = M.message_dedup_stream(_records_stream(spark, data_dir, run))
+    stream = M.message_dedup_stream(_records_stream(spark, data_dir))
     path = os.path.join(run.out, "landing")
     M.start_query(stream, "message_dedup", run.checkpoint("dedup"), "append", path=path).awaitTermination()
     return spark.read.parquet(path)
@@ -195,15 +193,12 @@ def run_stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_hotspots_hourly(spark: SparkSession, data_dir: str, cell_degrees: float = 0.01,
                                k: int = 3) -> DataFrame:
     run = RunFolders(spark, "stream_hotspots_hourly")
-    stream = M.hotspot_cells_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir), cell_degrees)
+    stream = M.hotspot_cells_stream(_records_stream(spark, data_dir), _zones(spark, data_dir), cell_degrees)
     cells = _upsert(spark, run, "cells", stream, ["zone", "window_start", "cell_x", "cell_y"])
     return M.hotspots_table(cells, k)
 
 
 def run_stream_poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_poll_freshness")
-    stream = M.poll_freshness_stream(_records_stream(spark, data_dir, run), _zones(spark, data_dir))
+    stream = M.poll_freshness_stream(_records_stream(spark, data_dir), _zones(spark, data_dir))
     return _upsert(spark, run, "freshness", stream, ["zone"])
-
-
-

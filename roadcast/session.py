@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TABLES = ("zones", "responses", "messages", "points")
 
@@ -45,6 +46,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Stream a landed table, whether it is one file or a folder of files.
+
+    A file source takes single files only by pattern, hence the bracketed last letter.
+    """
+    return spark.readStream.schema(schema).parquet(os.path.join(data_dir, f"{name}.parque[t]"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -1,8 +1,7 @@
 """The zone catalog: loading, box validation and routing to topics, tables and checkpoints.
 
 The catalog is configuration: one row per zone, a few hundred rows at most, and it
-does not grow with the incident data. It is broadcast where it is joined, behind
-an explicit row-count check (``broadcast_catalog``).
+does not grow with the incident data. Spark sees its size and broadcasts it where it is joined.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 DEFAULT_CHECKPOINT_BASE = "/tmp/checkpoints_kafka_bigquery"
 # Table name suffix of a zone's point table (spelt with one f).
 TABLE_SUFFIX = "_trafic_table"
-# Largest catalog that is broadcast to every task; larger catalogs use a shuffle join.
-BROADCAST_MAX_ZONES = 100_000
 
 # One box part: a decimal number, optionally surrounded by white space.
 _DECIMAL_PART = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
@@ -78,17 +75,6 @@ def valid_boxes(zones: DataFrame) -> DataFrame:
             .select("zone", "lon_min", "lat_min", "lon_max", "lat_max"))
 
 
-def broadcast_catalog(catalog: DataFrame, max_rows: int = BROADCAST_MAX_ZONES) -> DataFrame:
-    """Broadcast-hint a catalog-sized frame after checking its row count.
-
-    Catalog frames do not grow with the data; the check keeps a misconfigured
-    catalog from being shipped to every task. Beyond the bound the frame is
-    returned unhinted, so Spark plans a shuffle join instead.
-    """
-    n = catalog.count()
-    return F.broadcast(catalog) if n <= max_rows else catalog
-
-
 def topic_zones(zones: DataFrame) -> DataFrame:
     """``topic -> zone`` for catalog zones that have a topic."""
     return zones.where(F.col("topic").isNotNull()).select("topic", "zone")

@@ -9,7 +9,8 @@ filters on the partition column, so its scans read only its own topic folder.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType,
@@ -80,20 +81,14 @@ def kafka_writer(records: DataFrame, bootstrap_servers: str) -> None:
 RECORD_SCHEMA = StructType([f for f in TOPIC_SCHEMA.fields if f.name != "topic"])
 
 
-def topic_folders(spark: SparkSession, topics_dir: str) -> dict[str, str]:
-    """Topic name to its partition folder in a file-backed topic folder (one entry per topic)."""
-    try:
-        files = spark.read.schema(TOPIC_SCHEMA).parquet(topics_dir).select(
-            "topic", F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("folder"))
-        return {r["topic"]: r["folder"] for r in files.distinct().collect() if r["topic"] is not None}
-    except AnalysisException:
-        return {}
-
-
-def read_topic_folder_stream(spark: SparkSession, folder: str, topic: str,
+def read_topic_folder_stream(spark: SparkSession, topics_dir: str, topic: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one topic's partition folder only (its listing and scans never touch other topics)."""
+    """Stream one topic's partition folder only (its listing and scans never touch other topics).
+
+    The folder is given as a pattern: that needs no folder yet, so a topic without data is followed from its
+    first record on.
+    """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).withColumn("topic", F.lit(topic))
+    return reader.parquet(os.path.join(topics_dir, f"topic={topic[:-1]}[{topic[-1]}]")).withColumn("topic", F.lit(topic))

@@ -10,7 +10,9 @@ from roadcast.functions.timeutil import utc_date
 from roadcast.operators import decode, ingest
 from roadcast.plans import batch, streams
 from roadcast.plans.streams import RunFolders
-from roadcast.sources.topics import mirror_table
+from roadcast.session import read_table_stream
+from roadcast.sources.topics import mirror_table, read_topic_stream
+from roadcast.streaming import monitors as M
 from roadcast.streaming import zone_tables as Z
 from tests.compare import assert_same
 
@@ -37,13 +39,13 @@ def test_restart_resumes_without_repeats(spark, sf0001):
     run = RunFolders(spark, "test_restart")
     early = F.unix_seconds("timestamp") < cut
     mirror_table(messages.where(early), run.topics)
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     first = Z.read_zone_tables(spark, run.tables, zones, run.checkpoints).count()
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     assert Z.read_zone_tables(spark, run.tables, zones, run.checkpoints).count() == first
     mirror_table(messages.where(~early), run.topics)
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
-    Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
+    Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     final = Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
     assert_same(final, decode.topic_points(messages, zones).toPandas())
 
@@ -177,9 +179,6 @@ def test_stream_hotspots_hourly(spark, sf001):
 
 def test_monitors_across_many_micro_batches(spark, sf001):
     """Records arriving over several micro-batches, repeats and out-of-order polls included."""
-    from roadcast.sources.topics import read_topic_stream
-    from roadcast.streaming import monitors as M
-
     zones, messages, _ = tables(spark, sf001)
     run = RunFolders(spark, "test_batches")
     parts = messages.randomSplit([1.0] * 4, seed=11)
@@ -202,18 +201,46 @@ def test_monitors_across_many_micro_batches(spark, sf001):
     assert_same(M.current_conditions_table(current.read(spark)), batch_current.toPandas())
 
 
-def test_hot_zone_gets_its_own_partitions(spark, sf0001):
+def test_busy_topic_is_spread_over_files(spark, sf0001):
     zones, messages, _ = tables(spark, sf0001)
-    run = RunFolders(spark, "test_hot_zone")
-    mirror_table(messages, run.topics)
-    hot = messages.join(zones, "topic").groupBy("zone").count().orderBy(F.desc("count")).first()["zone"]
-    queries = Z.start_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints,
-                                   state_partitions={hot: 4}, decode_partitions={hot: 3})
-    Z.await_all(queries)
+    run = RunFolders(spark, "test_busy_topic")
+    records = read_table_stream(spark, sf0001, "messages", messages.schema)
+    Z.start_record_stream(records, run.tables, run.checkpoints, records_per_file=2).awaitTermination()
+    busy = messages.join(zones, "topic").groupBy("topic").count().orderBy(F.desc("count")).first()["topic"]
+    stored = spark.read.parquet(os.path.join(run.tables, Z.RECORDS_DIR))
+    assert stored.where(F.col("topic") == busy).select(F.input_file_name()).distinct().count() > 1
+    assert stored.count() == messages.select("topic", "partition", "offset").distinct().count()
+    Z.await_all(Z.start_zone_streams(spark, zones, run.tables, run.checkpoints))
     assert_same(Z.read_zone_tables(spark, run.tables, zones, run.checkpoints),
                 decode.topic_points(messages, zones).toPandas())
 
 
+def test_record_batch_that_runs_again_adds_nothing(spark, sf0001):
+    messages = spark.read.parquet(f"{sf0001}/messages.parquet")
+    run = RunFolders(spark, "test_replay")
+    records = read_table_stream(spark, sf0001, "messages", messages.schema)
+    for attempt in ("first", "again"):       # a new checkpoint starts at the same batch
+        Z.start_record_stream(records, run.tables, run.checkpoint(attempt)).awaitTermination()
+    stored = spark.read.parquet(os.path.join(run.tables, Z.RECORDS_DIR))
+    assert stored.count() == messages.select("topic", "partition", "offset").distinct().count()
+
+
+def test_each_alert_is_sent_once(spark, sf001):
+    """Records in several micro-batches, with a restart in between."""
+    zones, messages, _ = tables(spark, sf001)
+    run = RunFolders(spark, "test_alerts")
+    sent = os.path.join(run.out, "sent")
+    for part in messages.randomSplit([1.0] * 3, seed=5):
+        mirror_table(part.coalesce(1), run.topics)
+        severe = M.severe_sightings(read_topic_stream(spark, run.topics, max_files_per_trigger=90), zones)
+        M.start_query(M.new_alerts_stream(severe), "alerts", run.checkpoint("sent"), "append",
+                      path=sent).awaitTermination()
+    got = spark.read.parquet(sent).select("zone", "incident_id")
+    want = M.severe_sightings(messages, zones).select("zone", "incident_id").distinct()
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_upsert_snapshot_keeps_the_table(spark):
     from roadcast.streaming.monitors import UpsertTable
 
@@ -236,9 +263,10 @@ def test_backfill_keeps_records_that_arrive_later(spark, data_root):
     early = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(2)) == 0
     for where, fill in ((early, True), (~early, False)):
         streams._land_topics(spark, d, run, where)
-        Z.run_zone_streams(spark, run.topics, zones, run.tables, run.checkpoints)
+        Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
         if fill:
-            Z.backfill_days(spark, run.topics, zones, run.tables, run.checkpoints, "2026-03-01", "2026-03-31")
+            Z.backfill_days(spark.read.parquet(run.topics), zones, run.tables, run.checkpoints, "2026-03-01",
+                            "2026-03-31")
     got = Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
     want = decode.topic_points(spark.read.parquet(os.path.join(d, "messages.parquet")), zones).select(*got.columns)
     assert want.where(utc_date(F.col("polled_at")).between("2026-03-01", "2026-03-31")).count() > 0
