@@ -96,12 +96,6 @@ def flat_record(item: Column) -> Column:
     return F.struct(*[member(item, path).alias(name) for name, path, _ in INCIDENT_FIELDS])
 
 
-def flat_records_json(items: Column) -> Column:
-    """JSON array text of the flat records of the kept items, in item order."""
-    kept = F.filter(items, item_is_kept)
-    return F.to_json(F.transform(kept, flat_record), {"ignoreNullFields": "false"})
-
-
 def typed_value(v: Column, kind: str) -> Column:
     """Type one field value: only values of the right JSON kind survive, others become null."""
     schema = F.schema_of_variant(v)

@@ -15,9 +15,6 @@ def spark():
                .config("spark.ui.enabled", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        import tempfile
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="roadcast-tests-"))
     yield session
 
 

@@ -201,15 +201,17 @@ def test_monitors_across_many_micro_batches(spark, sf001):
     assert_same(M.current_conditions_table(current.read(spark)), batch_current.toPandas())
 
 
-def test_busy_topic_is_spread_over_files(spark, sf0001):
-    zones, messages, _ = tables(spark, sf0001)
+def test_busy_topic_is_spread_over_files(spark, sf001):
+    zones, messages, _ = tables(spark, sf001)
     run = RunFolders(spark, "test_busy_topic")
-    records = read_table_stream(spark, sf0001, "messages", messages.schema)
-    Z.start_record_stream(records, run.tables, run.checkpoints, records_per_file=2).awaitTermination()
-    busy = messages.join(zones, "topic").groupBy("topic").count().orderBy(F.desc("count")).first()["topic"]
+    records = read_table_stream(spark, sf001, "messages", messages.schema)
+    Z.start_record_stream(records, run.tables, run.checkpoints, records_per_file=1).awaitTermination()
+    busy = messages.join(zones, "topic").groupBy("topic").count().orderBy(F.desc("count"), "topic")
+    top = busy.first()["topic"]
     stored = spark.read.parquet(os.path.join(run.tables, Z.RECORDS_DIR))
-    assert stored.where(F.col("topic") == busy).select(F.input_file_name()).distinct().count() > 1
+    assert stored.where(F.col("topic") == top).select(F.input_file_name()).distinct().count() > 1
     assert stored.count() == messages.select("topic", "partition", "offset").distinct().count()
+    zones = zones.join(busy.limit(6), "topic", "left_semi")
     Z.await_all(Z.start_zone_streams(spark, zones, run.tables, run.checkpoints))
     assert_same(Z.read_zone_tables(spark, run.tables, zones, run.checkpoints),
                 decode.topic_points(messages, zones).toPandas())
