@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.llm.columns import schema_with, without
 from roadcast.llm.ngrams import pad_texts, run_hashes
+from roadcast.llm.samples import balanced_sample
 from roadcast.llm.words import slices, split_words, text_bytes
 from roadcast.session import ship_package
 
@@ -179,7 +180,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
                    label_column: str = "toxic") -> ToxicityModel:
     """Fit a model on a bounded sample: up to 2,000 texts of each label, chosen by a hash of their ids.
 
-    One task trains on the sample. Texts beyond 8 MB in all are left out of the sample. Rows without id, text or label aren't used.
+    One task trains on the sample, which holds about 8 MB. Both labels have an equal part of it, and texts above
+    64 KB are only used where shorter ones leave room. Rows without id, text or label aren't used.
     """
     labelled = labels.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{label_column}`").alias("label"))
     labelled = labelled.where("id is not null and label in (0, 1)")
@@ -188,13 +190,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         part = labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_A_LABEL)
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    first = Window.orderBy(F.xxhash64("id"), "id", "label", "text")
-    sample = (texts.where("text is not null").join(F.broadcast(chosen), "id")
-              .select("text", "label", F.row_number().over(first).alias("place"),
-                      F.sum(F.octet_length("text")).over(first).alias("size")).where(F.col("size") <= SAMPLE_BYTES))
+    sample = balanced_sample(texts.where("text is not null").join(F.broadcast(chosen), "id"), SAMPLE_A_LABEL, SAMPLE_BYTES)
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place")
+        table = table.sort_by([("place", "ascending"), ("label", "ascending")])
         model = fit_toxicity(table["text"].combine_chunks(), table["label"].cast(pa.int64()).to_numpy())
         return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
 

@@ -35,6 +35,21 @@ def test_odd_texts_and_empty_training(spark):
     assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
 
 
+def test_rare_toxic_texts_and_a_huge_one_are_learned(spark):
+    """The texts are made up: 1% toxic ones that come last by the hash of their ids, and a huge one that comes first."""
+    ids = [r.id for r in spark.range(2000).orderBy(F.xxhash64("id")).collect()]
+    rare = spark.createDataFrame([(k, int(n >= 1980)) for n, k in enumerate(ids)], "doc_id long, toxic int")
+    varied = F.concat_ws(" ", *[F.substring(F.md5(F.concat("doc_id", F.lit(f" {k}"))), 1, 6) for k in range(30)], F.lit("some words "))
+    text = F.concat(F.repeat(varied, 25), F.when(F.col("toxic") == 1, "vile").otherwise("kind"))
+    rare_docs = rare.select("doc_id", text.alias("text"))
+    few = rare.where(F.col("doc_id").isin(ids[:1] + ids[1900:]))
+    huge = F.when(F.col("doc_id") == ids[0], F.repeat(F.lit("plain "), 1_500_000)).otherwise(F.col("text"))
+    asked = spark.createDataFrame([(1, "some vile words"), (2, "some kind words")], "doc_id long, text string")
+    for docs, labels in ((rare_docs, rare), (rare_docs.withColumn("text", huge), few)):
+        scores = {r.doc_id: r.toxicity for r in score_toxicity(asked, train_toxicity(docs, labels)).collect()}
+        assert scores[1] > 0.5 > scores[2]
+
+
 def test_codewords_differ():
     for n in (2, 4, 7, 30):
         code = codewords(n)
