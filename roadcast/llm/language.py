@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadcast.llm.columns import schema_with, without
 from roadcast.llm.ngrams import pad_texts, run_hashes
+from roadcast.llm.samples import balanced_sample
 from roadcast.llm.words import slices, text_bytes
 from roadcast.session import ship_package
 
@@ -112,24 +113,20 @@ def train_language(docs: DataFrame, text_column: str = "text", language_column:
                    id_column: str = "doc_id") -> LanguageModel:
     """Fit a model on a bounded sample: up to 1,000 texts of each language, chosen by a hash of their ids.
 
-    Texts beyond 16 MB in all are left out of the sample. Rows without a text or language aren't used.
+    The sample holds about 16 MB, of which all languages have an equal part; texts above 64 KB are only used where
+    shorter ones leave room. Rows without a text or language aren't used.
     """
     labelled = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"),
-                           F.col(f"`{language_column}`").alias("lang")).where("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    picked = F.xxhash64("id")
-    # a hash range that holds about twice the wanted number, then the smallest hashes in it
+                           F.col(f"`{language_column}`").alias("label")).where("text is not null and label is not null")
+    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if not counts:
+        return fit_language(pa.array([], pa.large_string()), [])
+    # a hash range that holds about twice the wanted number
     share = F.create_map(*[x for k, n in counts.items()
-                           for x in (F.lit(k), F.lit(min(1.0, 2 * SAMPLE_A_LANGUAGE / n + 0.001)))]) if counts else None
-    texts, names, size, taken = [], [], 0, dict.fromkeys(counts, 0)
-    if counts:
-        near = labelled.where((F.pmod(picked, F.lit(1 << 20)) / (1 << 20)) < share[F.col("lang")])
-        for row in near.orderBy(F.pmod(picked, F.lit(1 << 20)), "id", "text").toLocalIterator():
-            if taken[row.lang] < SAMPLE_A_LANGUAGE and size < SAMPLE_BYTES:
-                size, taken[row.lang] = size + len(row.text), taken[row.lang] + 1
-                texts.append(row.text)
-                names.append(row.lang)
-    return fit_language(pa.array(texts, pa.large_string()), names)
+                           for x in (F.lit(k), F.lit(min(1.0, 2 * SAMPLE_A_LANGUAGE / n + 0.001)))])
+    near = labelled.where((F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)) < share[F.col("label")])
+    rows = balanced_sample(near, SAMPLE_A_LANGUAGE, SAMPLE_BYTES).orderBy("label", "place").collect()
+    return fit_language(pa.array([r.text for r in rows], pa.large_string()), [r.label for r in rows])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -50,6 +50,21 @@ def test_rare_toxic_texts_and_a_huge_one_are_learned(spark):
         assert scores[1] > 0.5 > scores[2]
 
 
+def test_rare_language_and_a_huge_text_are_learned(spark):
+    """The texts are made up: a rare language that comes last by the hash of its ids, and a huge text that comes first."""
+    order = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
+    ids = [r.id for r in spark.range(1000).orderBy(order, "id").collect()]
+    lang = F.when(F.col("doc_id").isin(ids[-5:]), "rare").when(F.col("doc_id") % 2 == 0, "even").otherwise("odd")
+    word = F.create_map(*[F.lit(x) for x in ("rare", "zyx wvu ", "even", "abc bca ", "odd", "mno nom ")])
+    docs = spark.createDataFrame([(k,) for k in ids], "doc_id long").withColumn("lang", lang)
+    many = docs.withColumn("text", F.repeat(word[F.col("lang")], 2500))
+    huge = docs.where(F.col("doc_id").isin(ids[:1] + ids[-50:])).withColumn(
+        "text", F.repeat(word[F.col("lang")], F.when(F.col("doc_id") == ids[0], 2_200_000).otherwise(20)))
+    asked = spark.createDataFrame([("rare", "zyx wvu"), ("even", "abc bca"), ("odd", "mno nom")], "lang string, text string")
+    for known in (many, huge):
+        assert all(r.lang == r.lang_pred for r in identify_language(asked, train_language(known)).collect())
+
+
 def test_codewords_differ():
     for n in (2, 4, 7, 30):
         code = codewords(n)
