@@ -19,6 +19,8 @@ _LOWER = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*([^"'\s>]+)"""
 
+BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case; else empty."""
@@ -36,12 +38,37 @@ def _address(url: Column) -> Column:
     return F.when(F.contains(url, F.lit("://")), F.concat(url_host(url), url_path(url), query))
 
 
+def _resolve(link: Column, page: Column) -> Column:
+    """The whole url that ``link`` means on a page with this url; an empty link means the page itself."""
+    site = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    link_path, after = F.regexp_extract(link, r"(?s)^[^?#]*", 0), F.regexp_extract(link, r"(?s)[?#].*$", 0)
+    folder = F.regexp_replace(url_path(page), r"[^/]*$", "")
+    path = (F.when(link_path == "", url_path(page)).when(F.startswith(link, F.lit("/")), link_path)
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), link_path)))
+    # a step up drops the folder before it, but never the empty part before the first slash
+    parts = F.aggregate(
+        F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/"), F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == ".", kept).when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+        .otherwise(F.concat(kept, F.array(part))))
+    return (F.when(F.rlike(link, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), link)
+            .when(~F.contains(page, F.lit("://")), None)
+            .when((link == "") | F.startswith(link, F.lit("#")), page)
+            .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+            .otherwise(F.concat(site, F.array_join(parts, "/"), after)))
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """The canonical links and refresh redirects that pages name in their html: ``from_url``, ``to_url``."""
+    """The canonical links and refresh redirects that pages name in their html: ``from_url``, ``to_url``.
+
+    Relative ones are completed from the page's url, or from its ``base`` element. Links without ``://``, such as
+    ``mailto:``, are left out, and so are relative ones on pages whose url has none.
+    """
     url, html = F.col(f"`{url_column}`"), F.col(f"`{html_column}`")
     targets = F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))
-    return (pages.select(url.alias("from_url"), F.explode(targets).alias("to_url"))
-            .where("from_url is not null and contains(to_url, '://')"))
+    found = pages.select(url.alias("from_url"), F.regexp_extract(html, BASE, 1).alias("base"), F.explode(targets).alias("link"))
+    whole = _resolve(F.col("link"), _resolve(F.col("base"), F.col("from_url")))
+    return (found.where("from_url is not null and link != ''").select("from_url", whole.alias("to_url"))
+            .where("contains(to_url, '://')"))
 
 
 def _judged(urls: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame:

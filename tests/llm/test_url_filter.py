@@ -29,4 +29,18 @@ def test_links_from_html(spark):
             "<link rel=canonical href=/relative>", None]
     pages = spark.createDataFrame([(f"http://p.example/{k}", h) for k, h in enumerate(html)], "url string, html string")
     assert {tuple(r) for r in page_links(pages).collect()} == {
-        ("http://p.example/0", "http://a.example/c"), ("http://p.example/1", "http://b.example/")}
+        ("http://p.example/0", "http://a.example/c"), ("http://p.example/1", "http://b.example/"),
+        ("http://p.example/2", "http://p.example/relative")}
+
+
+def test_relative_links(spark):
+    page = "https://p.example/a/b?q=http://z.example/#top"
+    links = {"/en/page": "https://p.example/en/page", "//host.example/path": "https://host.example/path", "c?x=1": "https://p.example/a/c?x=1",
+             "../d/./e/..": "https://p.example/d/", "../../../up": "https://p.example/up", "?y=2": "https://p.example/a/b?y=2", "#part": page,
+             "/to?u=http://z.example/": "https://p.example/to?u=http://z.example/", "mailto:x": None}
+    rows = [(page, f"<link rel=canonical href='{link}'>") for link in links]
+    rows += [(page, "<meta http-equiv=refresh content='0; url=/new'>"), ("http://bare.example", "<link rel=canonical href=x>"),
+             (page, "<base href='/deep/er/'><link rel=canonical href=x>"), ("no scheme", "<link rel=canonical href=/x>")]
+    found = page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.to_url for r in found) == sorted([u for u in links.values() if u] + [
+        "https://p.example/new", "http://bare.example/x", "https://p.example/deep/er/x"])
