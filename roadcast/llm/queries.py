@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.llm.collocations import find_collocations
 from roadcast.llm.decontaminate import contained_items
 from roadcast.llm.language import identify_language, train_language
 from roadcast.llm.near_dups import near_duplicates
 from roadcast.llm.packing import pack_documents
+from roadcast.llm.personal_data import ALWAYS, find_personal_data, span_list
+from roadcast.llm.ranked_search import rank_documents
 from roadcast.llm.repeats import remove_repeats
 from roadcast.llm.token_files import read_token_files, write_token_files
 from roadcast.llm.tokens import with_running_total
@@ -76,3 +79,24 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model, name="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data found in every document: counts of the main kinds, a digest of their places, and all places."""
+    docs = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    main = F.filter("personal_data", lambda s: s["kind"].isin(*ALWAYS))
+    kinds = F.transform("main", lambda s: s["kind"])
+    counts = [(F.size("main") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ALWAYS]
+    return docs.withColumn("main", main).select(
+        "doc_id", *counts, F.sha2(span_list(F.col("main")), 256).alias("base_sha256"),
+        span_list(F.col("personal_data")).alias("spans"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    return find_collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
