@@ -26,8 +26,9 @@ from roadcast.session import ship_package, stored
 
 SHARDS = 8
 LONGEST = 4
-_HELD_COUNTS = 4_000_000
-_HELD_BYTES = 64 << 20
+_HELD_COUNTS = 1_500_000
+_HELD_BYTES = 24 << 20
+_BATCH_ROWS = 50_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # no phrase reaches over these characters
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -99,9 +100,9 @@ def _mine(docs: DataFrame, support: int, sizes: tuple[int, ...], pairs: HashFilt
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
 
-        def counts() -> pa.RecordBatch:
-            keys, _, n = _sums(np.concatenate(held))
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        def counts() -> Iterator[pa.RecordBatch]:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            yield from pa.table([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"]).to_batches(_BATCH_ROWS)
 
         for phrases in _read(batches):
             for size in sizes:
@@ -109,10 +110,10 @@ def _mine(docs: DataFrame, support: int, sizes: tuple[int, ...], pairs: HashFilt
                 held.append(keys)
                 n_held += len(keys)
             if n_held > _HELD_COUNTS:
-                yield counts()
+                yield from counts()
                 held, n_held = [], 0
         if n_held:
-            yield counts()
+            yield from counts()
 
     counted = docs.mapInArrow(run, "key long, n long").withColumn("shard", F.spark_partition_id() % SHARDS)
     totals = counted.groupBy("key", "shard").agg(F.sum("n").alias("n"))
@@ -137,7 +138,7 @@ def _count(docs: DataFrame, pairs: HashFilter, longer: HashFilter) -> DataFrame:
         def counts() -> Iterator[pa.RecordBatch]:
             _, first, n = _sums(np.concatenate([k for k, _, _ in held]), np.concatenate([n for _, n, _ in held]))
             rows = pa.concat_tables([t for _, _, t in held]).take(first)
-            yield from rows.append_column("n", pa.array(n)).to_batches(100_000)
+            yield from rows.append_column("n", pa.array(n)).to_batches(_BATCH_ROWS)
 
         for phrases in _read(batches):
             found = [phrases.of_size(1)]
