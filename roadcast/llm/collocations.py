@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.llm.hash_filter import HashFilter, hash_filter
+from roadcast.llm.memory import releasing
 from roadcast.llm.words import IS_SPACE, mix, slice_binary, slices, split_words, text_bytes, word_hashes
 from roadcast.session import ship_package, stored
 
@@ -115,7 +116,7 @@ def _mine(docs: DataFrame, support: int, sizes: tuple[int, ...], pairs: HashFilt
         if n_held:
             yield from counts()
 
-    counted = docs.mapInArrow(run, "key long, n long").withColumn("shard", F.spark_partition_id() % SHARDS)
+    counted = docs.mapInArrow(releasing(run), "key long, n long").withColumn("shard", F.spark_partition_id() % SHARDS)
     totals = counted.groupBy("key", "shard").agg(F.sum("n").alias("n"))
     return totals.where(F.col("n") >= math.ceil(support / SHARDS)).select("key").distinct()
 
@@ -159,7 +160,7 @@ def _count(docs: DataFrame, pairs: HashFilter, longer: HashFilter) -> DataFrame:
         if held:
             yield from counts()
 
-    counted = docs.mapInArrow(run, "lang string, phrase binary, size int, n long")
+    counted = docs.mapInArrow(releasing(run), "lang string, phrase binary, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.llm.columns import free_name
+from roadcast.llm.memory import release_memory, releasing
 from roadcast.llm.words import (binary_values, mix, slice_binary, slices, split_words, text_bytes, window_hashes,
                                 word_hashes)
 from roadcast.operators.components import connected_components
@@ -26,8 +27,11 @@ from roadcast.session import ship_package, stored
 SHINGLE_WORDS = 5
 MINHASHES_A_KEY = 3
 MISSED_LINKS = 1e-4
+# documents that are compared at once: at most about this many, with this many shingles in all
 BLOCK_DOCS = 256
+BLOCK_SHINGLES = 400_000
 _COLUMNS = 4096
+_LARGE_BLOCK = 1 << 20
 
 
 def keys_a_side(threshold: float, missed: float = MISSED_LINKS) -> int:
@@ -141,6 +145,9 @@ def _link_block(percent: int):
                 reached += new.tolist()
                 links += [(ids[at], ids[k]) for k in new]
         left, right = zip(*links) if links else ((), ())
+        if sets.nbytes > _LARGE_BLOCK:
+            del table, sets, both, linked
+            release_memory()
         return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
     return run
 
@@ -174,18 +181,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     ship_package(docs.sparkSession)
     sides = keys_a_side(percent / 100)
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches(sides), "id long, n_shingles long, digest1 long, digest2 long, "
+    sketches = stored(texts.mapInArrow(releasing(_sketches(sides)), "id long, n_shingles long, digest1 long, digest2 long, "
                                                          "keys array<long>"), "sketches")
     same = ["n_shingles", "digest1", "digest2"]
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy(*same)
                .agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")))
     clusters = _candidate_clusters(classes, sides)
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+    lengths = classes.select(F.col("id").alias("node"), "n_shingles")
+    sizes = clusters.join(lengths, "node").groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = stored(clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks",
                                                              block.alias("block")), "clusters")
     sets = (texts.join(placed, "id", "left_semi")
-            .mapInArrow(full_sets, "id long, shingles binary"))
+            .mapInArrow(releasing(full_sets), "id long, shingles binary"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     compared = (sets.join(placed, "id").withColumn("other", other)
                 .where("blocks = 1 or block != other")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.llm.columns import schema_with, without
+from roadcast.llm.memory import release_memory, releasing
 from roadcast.llm.ngrams import pad_texts, run_hashes
 from roadcast.llm.samples import balanced_sample
 from roadcast.llm.words import slices, split_words, text_bytes
@@ -195,6 +196,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("place", "ascending"), ("label", "ascending")])
         model = fit_toxicity(table["text"].combine_chunks(), table["label"].cast(pa.int64()).to_numpy())
+        del table
+        release_memory()
         return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
     ship_package(docs.sparkSession)
@@ -218,4 +221,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(low, high - low).columns, pa.array(shared.value.score(texts.slice(low, high - low)))],
                     [*batch.schema.names, name])
-    return docs.mapInArrow(run, schema_with(docs, **{name: "double"}))
+    return docs.mapInArrow(releasing(run), schema_with(docs, **{name: "double"}))
