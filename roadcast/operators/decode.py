@@ -74,12 +74,14 @@ class RecordDecoder:
         self.keep_object = J.is_object(F.col("_el"))
         self.members = [J.member(F.col("_el"), name).alias(f"_f_{name}") for name in J.FLAT_NAMES]
         self.typed = [J.typed_value(F.col(f"_f_{name}"), kind).alias(name) for name, _, kind in J.INCIDENT_FIELDS]
-        # items left out of a message keep their places free: the header lists those of the others
+        # the items of a message may be those from ``first_item`` on; where others were left out before or among them,
+        # the header ``item_positions`` lists the places of all that are there
+        self.first = F.coalesce(J.header_text(F.col("headers"), "first_item").cast("int"), F.lit(0)).alias("_first")
         self.positions = F.split(J.header_text(F.col("headers"), "item_positions"), ",").alias("_positions")
-        self.item_pos = F.coalesce(F.get("_positions", F.col("item_pos")), F.col("item_pos")).cast("int").alias("item_pos")
+        self.item_pos = F.coalesce(F.get("_positions", F.col("item_pos")).cast("int"), F.col("_first") + F.col("item_pos")).alias("item_pos")
 
     def decode(self, records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        df = records.select(*keep, "zone", "polled_at", self.positions, self.elements).where(self.keep_object)
+        df = records.select(*keep, "zone", "polled_at", self.positions, self.first, self.elements).where(self.keep_object)
         df = df.select(*keep, "zone", "polled_at", self.item_pos, *self.members)
         return df.select(*keep, "zone", "polled_at", "item_pos", *self.typed)
 

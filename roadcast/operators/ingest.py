@@ -99,27 +99,31 @@ def poll_ingest(responses: DataFrame, zones: DataFrame, positions: bool = False)
                       "n_formatted", "n_rejected", "value", *(["item_positions"] if positions else []))
 
 
-def ingest_chunked(responses: DataFrame, zones: DataFrame, max_items: int = 500) -> DataFrame:
+def ingest_chunked(responses: DataFrame, zones: DataFrame, max_items: int = 500, positions: bool = False) -> DataFrame:
     """Poll ingest with each fetch's kept records cut into messages of at most ``max_items``.
 
     ``first_item`` is the position of the chunk's first record among the kept
     records, so item positions survive the split. A fetch with nothing kept gives
-    one empty chunk.
+    one empty chunk. With ``positions``, a column ``item_positions`` lists where a
+    chunk's items stood in the response, if that left some out.
     """
     if max_items < 1:
         raise ValueError("max_items must be positive")
     df = with_outcome(distinct_fetches(responses, ["fetch_id", "zone", "polled_at", "status", "body"]))
-    kept = F.transform(F.filter("items", J.item_is_kept), J.flat_record)
-    df = df.select("fetch_id", "zone", "polled_at", kept.alias("_kept"))
+    df = df.select("fetch_id", "zone", "polled_at", "items", F.size("items").alias("_n"),
+                   F.transform(F.filter("items", J.item_is_kept), J.flat_record).alias("_kept"))
+    df = df.select("fetch_id", "zone", "polled_at", "_kept", *([_kept_positions()] if positions else []))
     n_kept = F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_kept"))
     n_chunks = F.greatest(F.lit(1), F.ceil(n_kept / F.lit(max_items)).cast("int"))
     df = df.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
     part = F.slice("_kept", F.col("chunk") * max_items + 1, F.lit(max_items))
+    places = F.array_join(F.slice(F.split("item_positions", ","), F.col("chunk") * max_items + 1, F.lit(max_items)), ",")
     return df.select(
         "fetch_id", F.col("chunk").cast("int").alias("chunk"), "zone", "polled_at",
         (F.col("chunk") * max_items).cast("int").alias("first_item"),
         F.coalesce(F.size(part), F.lit(0)).cast("int").alias("n_items"),
-        F.coalesce(F.to_json(part, {"ignoreNullFields": "false"}), F.lit("[]")).alias("value"))
+        F.coalesce(F.to_json(part, {"ignoreNullFields": "false"}), F.lit("[]")).alias("value"),
+        *([places.alias("item_positions")] if positions else []))
 
 
 def _ok_items(responses: DataFrame) -> DataFrame:

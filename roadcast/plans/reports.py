@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.timeutil import utc_date, utc_instant
-from roadcast.operators import analytics, dashboard, geometry, grid, incidents, models, quality
+from roadcast.operators import analytics, dashboard, geometry, grid, incidents, line_shares, models, quality, timeline
 from roadcast.operators.decode import message_incidents, topic_points
 from roadcast.session import read_table, run_dir, stored
 from roadcast.sources.catalog import TABLE_SUFFIX
@@ -189,6 +189,14 @@ def run_peak_active_incidents(spark, data_dir):
     return dashboard.peak_active_incidents(_points(spark, data_dir))
 
 
+def run_conditions_timeline(spark, data_dir, step_seconds: int = 3600):
+    return timeline.conditions_timeline(_points(spark, data_dir), step_seconds)
+
+
+def run_zone_line_shares(spark, data_dir):
+    return line_shares.zone_line_shares(_points(spark, data_dir), _zones(spark, data_dir))
+
+
 def run_zone_daily_rank(spark, data_dir):
     return analytics.zone_daily_rank(_points(spark, data_dir))
 

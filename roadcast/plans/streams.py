@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from roadcast.sources.topics import TOPIC_SCHEMA, mirror_table, read_topic_strea
 from roadcast.streaming import ingest as SI
 from roadcast.streaming import monitors as M
 from roadcast.streaming import zone_tables as Z
+from roadcast.streaming.window_feed import WindowFeed, observation_parts, observation_totals
 
 DEFAULT_CUT = "2026-03-15 00:00:00"
 
@@ -50,7 +52,8 @@ def _records_stream(spark, data_dir) -> DataFrame:
     return read_table_stream(spark, data_dir, "messages", TOPIC_SCHEMA)
 
 
-def _land_topics(spark, data_dir, run: RunFolders, where) -> None:
+def land_topics(spark, data_dir, run: RunFolders, where) -> None:
+    """Let the topic records that meet a condition arrive."""
     mirror_table(_messages(spark, data_dir).where(where), run.topics)
 
 
@@ -67,9 +70,9 @@ def run_points_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
     run = RunFolders(spark, "points_resume")
     zones = _zones(spark, data_dir)
     at = utc_instant(cut)
-    _land_topics(spark, data_dir, run, F.col("timestamp") < at)
+    land_topics(spark, data_dir, run, F.col("timestamp") < at)
     Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
-    _land_topics(spark, data_dir, run, ~(F.col("timestamp") < at))
+    land_topics(spark, data_dir, run, ~(F.col("timestamp") < at))
     Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
     return Z.read_zone_tables(spark, run.tables, zones, run.checkpoints)
@@ -117,7 +120,8 @@ def run_ingest_resume(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT
     return SI.ingested_messages(spark.read.parquet(run.topics))
 
 
-def _upsert(spark, run: RunFolders, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+def upserted(spark, run: RunFolders, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Run a stream of changed rows into a table by key; return the table."""
     table = M.UpsertTable(os.path.join(run.out, name), keys)
     M.start_query(stream, name, run.checkpoint(name), "update", sink=table).awaitTermination()
     out = table.read(spark)
@@ -129,45 +133,38 @@ def _upsert(spark, run: RunFolders, name: str, stream: DataFrame, keys: list[str
 def run_stream_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_point_counts")
     stream = M.point_counts_stream(_records_stream(spark, data_dir), _zones(spark, data_dir))
-    return M.point_counts_table(_upsert(spark, run, "point_counts", stream, ["zone", "polled_at", "item_pos"]))
+    return M.point_counts_table(upserted(spark, run, "point_counts", stream, ["zone", "polled_at", "item_pos"]))
 
 
 def run_stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_current_conditions")
     stream = M.current_conditions_stream(_records_stream(spark, data_dir), _zones(spark, data_dir))
-    return M.current_conditions_table(_upsert(spark, run, "current", stream, ["zone", "incident_id"]))
+    return M.current_conditions_table(upserted(spark, run, "current", stream, ["zone", "incident_id"]))
 
 
 def run_stream_zone_summary(spark: SparkSession, data_dir: str, window: str = "1 hour",
                             lateness_seconds: int = 6 * 3600) -> DataFrame:
     """Hourly zone totals on the topic stream, late records routed aside.
 
-    Finalized windows are appended once to ``out/summary``; excluded late
-    records go to ``out/late``; the returned table is the live summary, which
-    also covers windows still open when the input ends.
+    The feed under ``out/final`` publishes each window once it can no longer change and lists the excluded late
+    records; the returned table is the live summary, which also covers windows still open when the input ends.
     """
     run = RunFolders(spark, "stream_zone_summary")
     zones = _zones(spark, data_dir)
     records = _records_stream(spark, data_dir)
-    summary_path = os.path.join(run.out, "summary")
-    late_path = os.path.join(run.out, "late")
-    q1 = M.start_query(M.zone_summary_stream(records, zones, window, lateness_seconds, final_only=True), "zone_summary",
-                  run.checkpoint("summary"), "append", path=summary_path)
-    q2 = M.start_query(M.late_records_stream(records, zones, lateness_seconds), "late_records",
-                  run.checkpoint("late"), "append", path=late_path)
-    # the live table also holds windows that are still open when the input ends
-    live = M.UpsertTable(os.path.join(run.out, "live"), ["zone", "window_start"])
-    q3 = M.start_query(M.zone_summary_stream(records, zones, window, lateness_seconds), "zone_summary_live",
-                  run.checkpoint("live"), "update", sink=live)
-    Z.await_all([q1, q2, q3])
-    return live.read(spark).select("zone", "window_start", "window_end", "n_observations", "total_delay",
-                                   "max_magnitude")
+    feed = WindowFeed(os.path.join(run.out, "final"), zones, _messages(spark, data_dir).select("topic", "partition"),
+                      observation_parts, observation_totals, lateness_seconds, int(pd.Timedelta(window).total_seconds()))
+    final = feed.start(records, "zone_summary", run.checkpoint("summary"))
+    live = upserted(spark, run, "live", M.zone_summary_stream(records, zones, window, lateness_seconds),
+                    ["zone", "window_start"])
+    final.awaitTermination()
+    return live.select("zone", "window_start", "window_end", "n_observations", "total_delay", "max_magnitude")
 
 
 def run_stream_outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_outcome_monitor")
     stream = M.outcome_monitor_stream(read_table_stream(spark, data_dir, "responses", SI.RESPONSE_SCHEMA))
-    return _upsert(spark, run, "outcomes", stream, ["zone", "window_start", "outcome"])
+    return upserted(spark, run, "outcomes", stream, ["zone", "window_start", "outcome"])
 
 
 def run_stream_severe_alerts(spark: SparkSession, data_dir: str, min_magnitude: int = 3,
@@ -177,7 +174,7 @@ def run_stream_severe_alerts(spark: SparkSession, data_dir: str, min_magnitude:
     severe = M.severe_sightings(_records_stream(spark, data_dir), _zones(spark, data_dir), min_magnitude, min_delay)
     sent = M.start_query(M.new_alerts_stream(severe), "new_alerts", run.checkpoint("sent"), "append",
                          path=os.path.join(run.out, "sent"))
-    first = _upsert(spark, run, "alerts", M.first_severe_stream(severe), ["zone", "incident_id"])
+    first = upserted(spark, run, "alerts", M.first_severe_stream(severe), ["zone", "incident_id"])
     sent.awaitTermination()
     return first
 
@@ -194,11 +191,11 @@ def run_stream_hotspots_hourly(spark: SparkSession, data_dir: str, cell_degrees:
                                k: int = 3) -> DataFrame:
     run = RunFolders(spark, "stream_hotspots_hourly")
     stream = M.hotspot_cells_stream(_records_stream(spark, data_dir), _zones(spark, data_dir), cell_degrees)
-    cells = _upsert(spark, run, "cells", stream, ["zone", "window_start", "cell_x", "cell_y"])
+    cells = upserted(spark, run, "cells", stream, ["zone", "window_start", "cell_x", "cell_y"])
     return M.hotspots_table(cells, k)
 
 
 def run_stream_poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolders(spark, "stream_poll_freshness")
     stream = M.poll_freshness_stream(_records_stream(spark, data_dir), _zones(spark, data_dir))
-    return _upsert(spark, run, "freshness", stream, ["zone"])
+    return upserted(spark, run, "freshness", stream, ["zone"])

@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from roadcast.sources.day_tables import gathered
+from roadcast.sources.versions import VersionedTable
+
 TOPIC_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -36,7 +40,7 @@ def iso_z(ts) -> F.Column:
 
 def publish_records(records: DataFrame, topics_dir: str) -> None:
     """Append records (Kafka-shaped columns) to a file-backed topic folder, one partition per topic."""
-    records.select(*TOPIC_COLUMNS).write.mode("append").partitionBy("topic").parquet(topics_dir)
+    gathered(records.select(*TOPIC_COLUMNS), "topic").write.mode("append").partitionBy("topic").parquet(topics_dir)
 
 
 def append_side_table(rows: DataFrame, path: str) -> None:
@@ -60,6 +64,30 @@ def read_topic_stream(spark: SparkSession, topics_dir: str, topic: str | None =
     return records.where(F.col("topic") == topic) if topic else records
 
 
+def topic_ends(spark: SparkSession, topics_dir: str, saved: str) -> DataFrame:
+    """Where each topic partition ended when this was first called for the folder ``saved``.
+
+    Later calls return the same ends, so a stream that skips what came before them keeps its start over restarts.
+    Topics without records then have no end: they are read from their first record on.
+    """
+    schema = StructType([TOPIC_SCHEMA["topic"], TOPIC_SCHEMA["partition"], StructField("end_offset", LongType())])
+    ends = VersionedTable(saved, schema)
+    if ends.exists(spark):
+        return ends.read(spark)
+    try:
+        records = spark.read.schema(TOPIC_SCHEMA).parquet(topics_dir)
+    except AnalysisException:
+        records = spark.createDataFrame([], TOPIC_SCHEMA)
+    return ends.replace(records.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset")))
+
+
+def skip_earlier(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """The records after the ends that ``topic_ends`` saved, for a stream or a table."""
+    later = records.join(ends, ["topic", "partition"], "left").where(
+        F.col("end_offset").isNull() | (F.col("offset") > F.col("end_offset")))
+    return later.select(*records.columns)
+
+
 def kafka_reader(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                  starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to Kafka topics (needs the Kafka connector on the classpath)."""

@@ -264,7 +264,7 @@ def test_backfill_keeps_records_that_arrive_later(spark, data_root):
     zones = spark.read.parquet(f"{d}/zones.parquet").join(busiest.limit(6), "topic", "left_semi")
     early = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(2)) == 0
     for where, fill in ((early, True), (~early, False)):
-        streams._land_topics(spark, d, run, where)
+        streams.land_topics(spark, d, run, where)
         Z.run_zone_streams(read_topic_stream(spark, run.topics), zones, run.tables, run.checkpoints)
         if fill:
             Z.backfill_days(spark.read.parquet(run.topics), zones, run.tables, run.checkpoints, "2026-03-01",
