@@ -86,7 +86,7 @@ class _Phrases:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Phrases]:
     for batch in batches:
-        for low, high in slices(batch.column(0)):
+        for low, high in slices(batch.column(0), 1 << 19):
             yield _Phrases(batch.column(0)[low:high], batch.column(1)[low:high])
 
 
