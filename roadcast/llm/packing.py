@@ -24,7 +24,7 @@ from roadcast.session import ship_package, stored
 
 LONG_SHARE = 1 / 8
 GROUPS = 24
-WASTED_SHARE = 1 / 512
+WASTED_SHARE = 1 / 64
 
 Layout = tuple[tuple[int, ...], int]
 
@@ -67,61 +67,56 @@ def best_layouts(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[t
     return [(basis[:, k].astype(np.int64), int(used[k] + 1e-7)) for k in range(len(sizes)) if used[k] >= 1]
 
 
-def _take(runs: list[list[int]], n: int) -> list[tuple[int, int]]:
-    """Remove up to ``n`` pieces from the front of (length, count) runs."""
-    taken = []
-    while n and runs:
-        length, count = runs[0]
-        used = min(n, count)
-        taken.append((length, used))
-        n -= used
-        if used == count:
-            runs.pop(0)
-        else:
-            runs[0][1] -= used
-    return taken
+def _round_up(counts: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut pieces, from the longest, into groups of equal number: the longest length of each, and its pieces."""
+    ends = np.cumsum(counts[::-1])
+    starts = ends[-1] * np.arange(groups) // groups
+    sizes = len(counts) - 1 - np.searchsorted(ends, starts, "right")
+    sizes, first = np.unique(sizes, return_index=True)  # groups of one length are one
+    return sizes[::-1], np.diff(np.append(starts[first[::-1]], ends[-1])).astype(float)
+
+
+def _longest(counts: np.ndarray, room: int) -> int:
+    """The longest length that is left and fits, or 0."""
+    found = np.flatnonzero(counts[:room + 1])
+    return int(found[-1]) if len(found) else 0
 
 
 def _long_pieces(counts: np.ndarray, capacity: int, groups: int) -> tuple[list[Layout], np.ndarray]:
     """Sequences of long pieces by linear grouping, and the counts of what they leave over.
 
-    Where real lengths fall well short of the rounded ones, a sequence would stay partly empty; its pieces
-    are left over instead, to be fitted together with the short ones.
+    Each place of a layout takes the longest piece that its rounded length admits. The last place may also use
+    what the real lengths before it fall short of the rounded ones. Sequences that stay emptier than
+    ``WASTED_SHARE``, because no fitting length is left, are undone and their pieces left over. Every turn uses up
+    a length or a layout, so the work depends on their numbers alone.
     """
-    left = counts.copy()
-    long = np.arange(len(counts)) > capacity * LONG_SHARE
-    long[capacity:] = False
-    total = int(counts[long].sum())
-    if not total:
-        return [], left
-    runs = [[int(n), int(counts[n])] for n in np.flatnonzero(long & (counts > 0))[::-1]]
-    parts = []
-    for k in range(groups):
-        part = _take(runs, total * (k + 1) // groups - total * k // groups)
-        if part and parts and parts[-1][0][0] == part[0][0]:
-            parts[-1] += part
-        elif part:
-            parts.append(part)
-    sizes = np.array([p[0][0] for p in parts])
-    amounts = np.array([sum(c for _, c in p) for p in parts], float)
-    stock = [[list(r) for r in p] for p in parts]
-    out = []
+    long = counts.copy()
+    long[:int(capacity * LONG_SHARE) + 1] = 0
+    long[capacity:] = 0
+    left, out = counts - long, []
+    if not long.any():
+        return out, left
+    sizes, amounts = _round_up(long, groups)
     for layout, times in best_layouts(sizes, amounts, capacity):
-        times = min([times, *(sum(c for _, c in stock[k]) // layout[k] for k in np.flatnonzero(layout))])
-        places = [_take(stock[k], times) for k in np.flatnonzero(layout) for _ in range(layout[k])]
-        done = 0
-        while done < times:
-            same = min(p[0][1] for p in places)
-            lengths = tuple(p[0][0] for p in places)
-            done += same
+        places = np.repeat(sizes, layout).tolist()
+        while times and long.any():
+            rest, lengths = long.copy(), []
+            for k, size in enumerate(places):
+                length = _longest(rest, size if k < len(places) - 1 else capacity - sum(lengths))
+                if length:
+                    lengths.append(length)
+                    rest[length] -= 1
+            if not lengths:
+                break
+            used, number = np.unique(lengths, return_counts=True)
+            same = int(min(times, (long[used] // number).min()))
+            long[used] -= same * number
+            times -= same
             if capacity - sum(lengths) <= capacity * WASTED_SHARE:
-                out.append((lengths, same))
-                np.subtract.at(left, list(lengths), same)
-            for p in places:
-                p[0] = (p[0][0], p[0][1] - same)
-                if not p[0][1]:
-                    p.pop(0)
-    return out, left
+                out.append((tuple(lengths), same))
+            else:
+                left[used] += same * number
+    return out, left + long
 
 
 def plan_sequences(counts: np.ndarray, capacity: int, groups: int = GROUPS) -> list[Layout]:

@@ -6,6 +6,7 @@ import os
 import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -15,8 +16,12 @@ from roadcast.session import stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_PIECES = 600_000
+JOINED_WORDS = 1000
 # cuts that a byte-level tokenizer's own splitting also makes, whatever stands around them
 _PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# the same cuts of ASCII texts, found faster
+_ASCII_PIECES = re.compile(r" ?[A-Za-z]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
+_ASCII_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -28,7 +33,7 @@ def tokenizer_path(path: str | None = None) -> str:
 def _unusual() -> frozenset[str]:
     """Characters that Python and tokenizers may class differently: odd numbers, separators, new characters."""
     return frozenset(chr(c) for c in range(sys.maxunicode + 1)
-                     if unicodedata.category(chr(c)) in ("No", "Nl", "Cn") or 0x1c <= c < 0x20)
+                     if unicodedata.category(chr(c)) in ("No", "Nl", "Cn")).union(_ASCII_SEPARATORS)
 
 
 class PieceEncoder:
@@ -42,30 +47,58 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.unusual = _unusual()
+        usual = "".join(re.escape(chr(c)) for c in range(1 << 16) if chr(c) not in self.unusual)
+        self.maybe_unusual = re.compile(f"[^{usual}]")  # also finds every character beyond 16 bits
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        # a byte-level vocabulary writes every byte as one character
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids. Words with a space before them are encoded as one text and told apart by length."""
+        words, others = [], []
+        for piece in pieces:
+            (words if piece[0] == " " and piece[1:].isalpha() else others).append(piece)
+        for low in range(0, len(words), JOINED_WORDS):
+            part = words[low:low + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum(self.n_bytes[ids])
+            wanted = np.cumsum([len(w.encode()) for w in part])
+            if not np.isin(wanted, ends).all() or ends[-1] != wanted[-1]:  # not a plain byte-level tokenizer
+                others += part
+                continue
+            cuts = (4 * np.searchsorted(ends, wanted, "right")).tolist()
+            ids = ids.tobytes()
+            yield from zip(part, map(ids.__getitem__, map(slice, [0, *cuts], cuts)))
+        yield from zip(others, self._encode(others))
+
+    def _has_unusual(self, text: str) -> bool:
+        if text.isascii():
+            return any(c in text for c in _ASCII_SEPARATORS)
+        return bool(self.maybe_unusual.search(text)) and not self.unusual.isdisjoint(text)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; null is empty."""
         out: list[bytes] = [b""] * len(texts)
         whole, split = [], []
         for k, text in enumerate(texts):
-            if text and (not self.unusual.isdisjoint(text) or any(s in text for s in self.special)):
+            if text and (self._has_unusual(text) or any(s in text for s in self.special)):
                 whole.append(k)
             elif text:
-                split.append((k, _PIECES.findall(text)))
+                split.append((k, (_ASCII_PIECES if text.isascii() else _PIECES).findall(text)))
         for k, ids in zip(whole, self._encode([texts[k] for k in whole])):
             out[k] = ids
         new = set().union(*(pieces for _, pieces in split)).difference(self.known)
         if len(self.known) + len(new) > KEPT_PIECES:
             self.known.clear()
             new = set().union(*(pieces for _, pieces in split))
-        new = list(new)
-        self.known.update(zip(new, self._encode(new)))
+        self.known.update(self._encode_pieces(list(new)))
         for k, pieces in split:
             out[k] = b"".join(map(self.known.__getitem__, pieces))
         return out

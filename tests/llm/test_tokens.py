@@ -4,11 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from roadcast.llm.id_coder import LARGEST_ID, decode_ids, encode_ids
-from roadcast.llm.packing import pack_documents, plan_sequences
+from roadcast.llm.packing import GROUPS, _long_pieces, pack_documents, plan_sequences
 from roadcast.llm.token_files import read_token_files, write_token_files
 from roadcast.llm.tokens import PieceEncoder, tokenizer_path
 
@@ -25,6 +26,11 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert PieceEncoder(tokenizer_path()).encode(TEXTS) == _ids(TEXTS)
 
 
+def test_joined_words_give_the_ids_of_whole_texts(data_dir):
+    texts = [r["text"] for r in pq.read_table(os.path.join(data_dir, "documents.parquet"), columns=["text"]).to_pylist()]
+    assert PieceEncoder(tokenizer_path()).encode(texts) == _ids(texts)
+
+
 @pytest.mark.parametrize("make", [lambda r: [], lambda r: [LARGEST_ID] * 1500, lambda r: r.integers(0, 50257, 5000),
                                   lambda r: r.integers(0, 4, 70000), lambda r: np.repeat(r.integers(0, LARGEST_ID, 900), 5)])
 def test_coder_round_trip(make):
@@ -81,4 +87,12 @@ def test_plan_keeps_all_pieces():
         assert sum(lengths) <= 2048
         np.add.at(used, list(lengths), times)
     assert (used == counts).all()
-    assert sum(t for _, t in plan) <= 1.02 * (counts * np.arange(2049)).sum() / 2048 + 1
+    assert sum(t for _, t in plan) <= 1.01 * (counts * np.arange(2049)).sum() / 2048 + 1
+
+
+def test_most_long_pieces_keep_their_grouped_place():
+    counts = np.bincount(np.random.default_rng(3).integers(1, 2049, 30000), minlength=2049)
+    grouped, left = _long_pieces(counts, 2048, GROUPS)
+    placed = counts - left
+    assert placed.sum() == sum(len(lengths) * times for lengths, times in grouped)
+    assert placed[257:2048].sum() > 0.6 * counts[257:2048].sum() and (left >= 0).all()
