@@ -1,15 +1,15 @@
 """Documents that hold items of a benchmark, found by size-partitioned MinHash containment search.
 
 A short item inside a long document has a tiny Jaccard similarity with it, so documents aren't sketched.
-Instead each item is known by its minhashes, which are shingles of its own: a document that contains a
-share c of an item's shingles contains any one minhash with chance c. Items are partitioned by size, and a
-document is held only against partitions whose items could fit into it. Candidates are confirmed by
-counting shingles exactly.
+Instead each item is known by its minhashes, the shingles that come first in a random order: a document that
+contains enough of an item may lack only so many of its shingles, and hardly all minhashes are among them.
+Items are partitioned by size. The size decides how many minhashes a partition needs for the wanted
+containment, and which documents are large enough to hold its items. Candidates are confirmed by counting
+shingles exactly.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +26,19 @@ MISSED_ITEMS = 1e-6
 _FILTER_BITS = 20
 
 
+def minhashes_needed(size: int, percent: int, missed: float = MISSED_ITEMS) -> int:
+    """Minhashes of an item of ``size`` shingles so that a document with ``percent`` of them rarely has none.
+
+    Small items get one more than a document may lack, so none of them is missed.
+    """
+    lacking = size * (100 - percent) // 100
+    chance, count = 1.0, 0
+    while chance > missed:
+        chance *= max(lacking - count, 0) / (size - count)
+        count += 1
+    return count
+
+
 class ContainmentIndex:
     """The minhashes of a bounded number of items, by size partition, and their full sets to confirm."""
 
@@ -33,20 +46,16 @@ class ContainmentIndex:
         self.percent = percent
         self.ids = [i for i, _ in items]
         self.sets = [np.frombuffer(s, np.uint64) for _, s in items]
-        count = math.ceil(math.log(MISSED_ITEMS) / math.log(1 - percent / 100)) if percent < 100 else 1
-        seeds = mix(np.arange(1, 2 * count + 1))
-        partitions: dict[int, list[tuple[np.ndarray, int]]] = {}
+        partitions: dict[int, list[int]] = {}
         for k, shingles in enumerate(self.sets):
-            kept = shingles
-            if len(shingles) > count:
-                kept = np.unique([shingles[np.argmin((shingles ^ a) * (b | np.uint64(1)))]
-                                  for a, b in zip(seeds[::2], seeds[1::2])])
-            partitions.setdefault(len(shingles).bit_length(), []).append((kept, k))
+            partitions.setdefault(len(shingles).bit_length(), []).append(k)
         self.partitions = []
         self.possible = np.zeros(1 << _FILTER_BITS, bool)
         for bits, members in sorted(partitions.items()):
-            hashes = np.concatenate([h for h, _ in members])
-            owners = np.repeat([k for _, k in members], [len(h) for h, _ in members])
+            count = max(minhashes_needed(size, percent) for size in {len(self.sets[k]) for k in members})
+            kept = [self.sets[k][np.argsort(mix(self.sets[k]))[:count]] for k in members]
+            hashes = np.concatenate(kept)
+            owners = np.repeat(members, [len(h) for h in kept])
             order = np.argsort(hashes, kind="stable")
             self.partitions.append((1 << (bits - 1), hashes[order], owners[order]))
             self.possible[(hashes & np.uint64(len(self.possible) - 1)).astype(np.int64)] = True

@@ -2,7 +2,7 @@
 
 import random
 
-from roadcast.llm.decontaminate import contained_items, drop_contaminated
+from roadcast.llm.decontaminate import contained_items, drop_contaminated, minhashes_needed
 from tests.llm.test_near_dups import _shingles
 
 
@@ -31,3 +31,8 @@ def test_matches_exact_containment(spark):
     clean = {r.doc_id for r in drop_contaminated(table, bench).collect()}
     assert clean == {d for d, _ in docs} - {w[0] for w in want}
     assert contained_items(table, bench.limit(0)).count() == 0 and drop_contaminated(table.limit(0), bench).count() == 0
+
+
+def test_minhashes_follow_size_and_threshold():
+    assert [minhashes_needed(n, 80) for n in (1, 4, 5, 9, 10)] == [1, 1, 2, 2, 3]  # one more than may be lacking
+    assert minhashes_needed(10_000, 80) == 9 and minhashes_needed(10_000, 100) == 1
