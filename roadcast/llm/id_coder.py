@@ -1,13 +1,13 @@
 """Lossless compression of token ids by context mixing and range coding, many blocks at a time.
 
-Ids are cut into blocks that share nothing: each starts with an empty model and an empty coder, and carries
-a checksum. All blocks of a call advance together, one id each per step, so a step is a few array
-operations whatever the number of blocks.
+Ids are cut into blocks that are coded apart: each starts anew from the frequencies of ids, which stand once
+before all blocks, and carries a checksum. All blocks of a call advance together, one id each per step, so a
+step is a few array operations whatever the number of blocks.
 
 For each id the coder's range is divided among three predictions. The id that last followed the two
 previous ids gets a share that depends on how often such a guess was right, the id that last followed the
-previous one gets a share of the rest, and all ids share what remains by an order-0 distribution over their
-magnitudes. The shares adapt with every id, in the same way when coding and when decoding.
+previous one gets a share of the rest, and all ids share what remains by their frequencies (order 0). The
+shares adapt with every id, in the same way when coding and when decoding.
 """
 
 from __future__ import annotations
@@ -19,24 +19,34 @@ import numpy as np
 BLOCK_IDS = 1024
 _CONTEXTS = 1 << 10
 LARGEST_ID = (1 << 18) - 1
-_MAGNITUDES = 19
+_FREQUENCY_BITS = 22
 _SCALE = np.uint64(1 << 32)
 _SURE = 16
 _TOP, _WORD = np.uint64(1 << 48), np.uint64(16)
 _LOW_MASK = np.uint64((1 << 32) - 1)
 
 
+def _frequencies(ids: np.ndarray) -> np.ndarray:
+    """How often each id occurs, cut to four leading bits and to a total that the coder can divide its range by."""
+    count = np.bincount(ids)
+    least = np.minimum(count, 1)
+    count >>= max(len(ids).bit_length() - _FREQUENCY_BITS, 0)
+    spare = np.maximum(np.frexp(count.astype(np.float64))[1] - 4, 0)
+    return np.maximum(count >> spare << spare, least)
+
+
 class _Model:
     """The three predictions of every block, and the place of an id in the range they divide."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, frequencies: np.ndarray):
+        self.frequencies = frequencies
+        self.ends = np.cumsum(frequencies)
         self.base = np.arange(blocks) * _CONTEXTS
         self.rows = np.arange(blocks)
-        self.guess = [np.full(blocks * _CONTEXTS, -1, np.int64) for _ in range(2)]
-        self.right = [np.zeros(blocks * _CONTEXTS, np.int64) for _ in range(2)]
+        self.guess = [np.full(blocks * _CONTEXTS, -1, np.int32) for _ in range(2)]
+        self.right = [np.zeros(blocks * _CONTEXTS, np.int8) for _ in range(2)]
         # chance that a guess is right, by how often it was right before, in 65536ths
         self.share = [np.full((blocks, _SURE), 1 << 14, np.int64) for _ in range(2)]
-        self.count = np.full((blocks, _MAGNITUDES), 16, np.int64)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
 
     def look(self) -> None:
@@ -49,37 +59,25 @@ class _Model:
         self.border1 = np.minimum(first << 16, 14 << 28)
         self.border2 = self.border1 + ((1 << 32) - self.border1 >> 16) * second
         self.border2 = np.minimum(self.border2, 15 << 28)  # each prediction keeps some room
-        self.rest = (1 << 32) - self.border2
-        self.sums = np.cumsum(self.count, 1)
-
-    def _slot(self, magnitude: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start of a magnitude's share, and the width of each id in it."""
-        unit = self.rest // self.sums[:, -1]
-        count = self.count[self.rows, magnitude]
-        start = self.border2 + unit * (self.sums[self.rows, magnitude] - count)
-        return start, np.maximum(unit * count >> np.maximum(magnitude - 1, 0), 1)
+        self.unit = ((1 << 32) - self.border2) // self.ends[-1]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the part of the range that stands for each block's next id."""
-        magnitude = np.frexp(ids.astype(np.float64))[1]
-        start, width = self._slot(magnitude)
-        start = start + width * (ids - (1 << magnitude >> 1))
+        width = self.unit * self.frequencies[ids]
+        start = self.border2 + self.unit * self.ends[ids] - width
         one, two = self.seen[0] == ids, self.seen[1] == ids
         start = np.where(one, 0, np.where(two, self.border1, start))
         return start, np.where(one, self.border1, np.where(two, self.border2 - self.border1, width))
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose part of the range holds a value."""
-        unit = self.rest // self.sums[:, -1]
-        inside = np.maximum(value - self.border2, 0) // unit
-        magnitude = np.minimum((self.sums <= inside[:, None]).sum(1), _MAGNITUDES - 1)
-        start, width = self._slot(magnitude)
-        ids = (1 << magnitude >> 1) + np.maximum(value - start, 0) // width
-        ids = np.where(value < self.border1, self.seen[0], np.where(value < self.border2, self.seen[1], ids))
-        return np.clip(ids, 0, LARGEST_ID)  # damaged input can lead anywhere; the checksum tells
+        inside = np.maximum(value - self.border2, 0) // self.unit
+        # damaged input can lead anywhere; the checksum tells
+        ids = np.searchsorted(self.ends, np.minimum(inside, self.ends[-1] - 1), "right")
+        return np.where(value < self.border1, self.seen[0], np.where(value < self.border2, self.seen[1], ids))
 
     def learn(self, ids: np.ndarray) -> None:
-        """Adapt shares, counts and guesses to the id that came."""
+        """Adapt shares and guesses to the id that came."""
         missed = np.ones(len(ids), bool)
         for k in range(2):
             hit = self.seen[k] == ids
@@ -90,7 +88,6 @@ class _Model:
             self.right[k][self.place[k]] = np.where(hit, self.level[k] + 1, 0)
             self.guess[k][self.place[k]] = ids
             missed &= ~hit
-        self.count[self.rows, np.frexp(ids.astype(np.float64))[1]] += 16 * missed
         self.before, self.last = self.last, ids
 
 
@@ -105,10 +102,13 @@ def encode_ids(ids: np.ndarray) -> bytes:
     if len(ids) and ids.max() > LARGEST_ID:
         raise ValueError(f"ids must not exceed {LARGEST_ID}")
     blocks, steps = _shape(len(ids))
-    table = np.zeros(blocks * steps, np.int64)
+    if not blocks:
+        return bytes(8)
+    table = np.full(blocks * steps, ids[-1], np.int64)
     table[:len(ids)] = ids
     table = table.reshape(blocks, steps)
-    model = _Model(blocks)
+    frequencies = _frequencies(ids)
+    model = _Model(blocks, frequencies)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
     words, owners = [], []
 
@@ -139,28 +139,37 @@ def encode_ids(ids: np.ndarray) -> bytes:
         width = unit * size.astype(np.uint64) - np.uint64(1)
         settle()
         model.learn(table[:, k])
-    for _ in range(4 if steps else 0):
+    for _ in range(4):
         emit(np.arange(blocks))
-    owner = np.concatenate(owners) if owners else np.zeros(0, np.int64)
-    payload = (np.concatenate(words) if words else np.zeros(0, "<u2"))[np.argsort(owner, kind="stable")]
+    owner = np.concatenate(owners)
+    payload = np.concatenate(words)[np.argsort(owner, kind="stable")]
     sums = np.array([zlib.crc32(ids[k * BLOCK_IDS:(k + 1) * BLOCK_IDS]) for k in range(blocks)], "<u4")
     sizes = np.bincount(owner, minlength=blocks).astype("<u4")
-    return np.array([len(ids)], "<u8").tobytes() + sizes.tobytes() + sums.tobytes() + payload.tobytes()
+    known = zlib.compress(frequencies.astype("<u4").tobytes())
+    head = np.array([len(ids), len(known)], "<u8")
+    return b"".join((head.tobytes(), known, sizes.tobytes(), sums.tobytes(), payload.tobytes()))
 
 
 def decode_ids(coded: bytes) -> np.ndarray:
-    """Restore the ids; raises ValueError if a block doesn't match its checksum."""
+    """Restore the ids; raises ValueError if the frequencies or a block don't match their checksum."""
     n = int(np.frombuffer(coded, "<u8", 1)[0])
     blocks, steps = _shape(n)
-    sizes = np.frombuffer(coded, "<u4", blocks, 8).astype(np.int64)
-    sums = np.frombuffer(coded, "<u4", blocks, 8 + 4 * blocks)
-    words = np.append(np.frombuffer(coded, "<u2", -1, 8 + 8 * blocks), np.zeros(4, "<u2")).astype(np.uint64)
+    if not blocks:
+        return np.zeros(0, "<u4")
+    start = 16 + int(np.frombuffer(coded, "<u8", 1, 8)[0])
+    try:
+        frequencies = np.frombuffer(zlib.decompress(coded[16:start]), "<u4").astype(np.int64)
+    except zlib.error as error:
+        raise ValueError("the frequencies of ids are damaged") from error
+    sizes = np.frombuffer(coded, "<u4", blocks, start).astype(np.int64)
+    sums = np.frombuffer(coded, "<u4", blocks, start + 4 * blocks)
+    words = np.append(np.frombuffer(coded, "<u2", -1, start + 8 * blocks), np.zeros(4, "<u2")).astype(np.uint64)
     at = np.cumsum(sizes) - sizes
     code = np.zeros(blocks, np.uint64)
-    for _ in range(4 if steps else 0):
+    for _ in range(4):
         code = code << _WORD | words[at]
         at += 1
-    model = _Model(blocks)
+    model = _Model(blocks, frequencies)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
     table = np.zeros((blocks, steps), np.int64)
     for k in range(steps):

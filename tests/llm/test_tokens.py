@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from roadcast.llm.id_coder import LARGEST_ID, decode_ids, encode_ids
 from roadcast.llm.packing import GROUPS, _long_pieces, pack_documents, plan_sequences
+from roadcast.llm.queries import token_corpus
 from roadcast.llm.token_files import read_token_files, write_token_files
 from roadcast.llm.tokens import PieceEncoder, tokenizer_path
 
@@ -39,7 +40,11 @@ def test_coder_round_trip(make):
     assert (decode_ids(coded) == ids).all()
     if len(ids):
         blocks = -(-len(ids) // 1024)
-        for place in (8 + 4 * blocks, 8 + 8 * blocks + 1):  # a checksum, the first coded word
+        start = 16 + int.from_bytes(coded[8:16], "little")
+        places = [20, start + 4 * blocks]  # the frequencies, a checksum
+        if len(set(ids.tolist())) > 1:  # a single id can't be mistaken for another
+            places.append(start + 8 * blocks + 1)  # the first coded word
+        for place in places:
             damaged = bytearray(coded)
             damaged[place] ^= 64
             with pytest.raises(ValueError):
@@ -48,6 +53,22 @@ def test_coder_round_trip(make):
             encode_ids(np.array([LARGEST_ID + 1]))
 
 
+def test_coder_needs_less_room_than_zlib(data_dir):
+    texts = pq.read_table(os.path.join(data_dir, "documents.parquet"), columns=["text"])["text"].to_pylist()
+    ids = np.frombuffer(b"".join(PieceEncoder(tokenizer_path()).encode(texts)), "<u4")
+    assert len(encode_ids(ids)) < len(zlib.compress(ids.astype("<u2").tobytes()))
+
+
+def test_corpus_places_and_checksums(spark, data_dir):
+    docs = pq.read_table(os.path.join(data_dir, "documents.parquet"), columns=["doc_id", "text"]).sort_by("doc_id")
+    want, start = [], 0
+    for doc, ids in zip(docs["doc_id"].to_pylist(), _ids(docs["text"].to_pylist())):
+        ids += np.array([2], "<u4").tobytes()
+        want.append((doc, start, len(ids) // 4, zlib.crc32(ids)))
+        start += len(ids) // 4
+    assert sorted(tuple(r) for r in token_corpus(spark, data_dir).collect()) == want
+
+
 def test_token_files(spark, tmp_path):
     docs = spark.createDataFrame([(100 - k, t) for k, t in enumerate(TEXTS)], "doc_id long, text string").repartition(3)
     write_token_files(docs, str(tmp_path / "tokens"))
