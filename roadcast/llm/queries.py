@@ -17,7 +17,7 @@ from roadcast.llm.token_files import read_token_files, write_token_files
 from roadcast.llm.tokens import with_running_total
 from roadcast.llm.toxicity import score_toxicity, train_toxicity
 from roadcast.llm.vptree import nearest_neighbours
-from roadcast.session import read_table, run_dir
+from roadcast.session import read_table, run_dir, stored
 
 WHITE_SPACE = "[ \\t-\\r]+"
 
@@ -49,7 +49,8 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, read them back, and give each document's place and checksum."""
     path = run_dir(spark, "token_files")
     write_token_files(read_table(spark, data_dir, "documents"), path)
-    found = read_token_files(spark, path).select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    # stored without the ids, so that the files are decoded once
+    found = stored(read_token_files(spark, path).select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")), "tokens")
     return with_running_total(found, ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
