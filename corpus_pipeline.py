@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.llm.columns import free_name
 from roadcast.llm.decontaminate import drop_contaminated
 from roadcast.llm.near_dups import drop_near_duplicates
 from roadcast.llm.packing import pack_documents
@@ -19,7 +20,8 @@ from roadcast.session import read_table, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that a model trained on the labelled ones finds toxic."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, model, name=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +32,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; a document of which nothing is left goes."""
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    left = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return left.withColumn("n_chars", length).select(docs.columns)
+    # columns of the table that are named like the counts wait under other names
+    names = {c: free_name(docs, f"{c}_kept") if c.lower() in ("n_words", "n_removed") else c for c in docs.columns}
+    left = remove_repeats(docs.withColumnsRenamed(names)).where("n_removed = 0 or n_removed < n_words")
+    return left.withColumn("n_chars", length).select([F.col(f"`{now}`").alias(c) for c, now in names.items()])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

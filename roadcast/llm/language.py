@@ -24,6 +24,8 @@ from roadcast.llm.samples import balanced_sample
 from roadcast.llm.words import slices, text_bytes
 from roadcast.session import ship_package
 
+BATCH_TEXTS = 512
+SAMPLE_TEXTS = 20_000
 SAMPLE_A_LANGUAGE = 1000
 SAMPLE_BYTES = 16 << 20
 SIZES = range(1, 4)
@@ -95,7 +97,7 @@ def fit_language(texts: pa.Array, languages: list[str]) -> LanguageModel:
     code = codewords(len(names))
     if not names:
         return LanguageModel([], code, np.zeros((1 << BITS, 0)), np.zeros(0))
-    features = np.concatenate([run_frequencies(texts.slice(a, b - a)) for a, b in slices(texts, 1 << 20)])
+    features = np.concatenate([run_frequencies(texts.slice(a, b - a)) for a, b in slices(texts, 1 << 20, BATCH_TEXTS)])
     place = {name: k for k, name in enumerate(names)}
     target = code[[place[x] for x in languages]]
     weights, bias = np.zeros((1 << BITS, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32)
@@ -113,6 +115,7 @@ def train_language(docs: DataFrame, text_column: str = "text", language_column:
                    id_column: str = "doc_id") -> LanguageModel:
     """Fit a model on a bounded sample: up to 1,000 texts of each language, chosen by a hash of their ids.
 
+    With more than 20 languages, they share 20,000 texts, for each takes 8 KB of memory while the model is fitted.
     The sample holds about 16 MB, of which all languages have an equal part; texts above 64 KB are only used where
     shorter ones leave room. Rows without a text or language aren't used.
     """
@@ -121,11 +124,12 @@ def train_language(docs: DataFrame, text_column: str = "text", language_column:
     counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not counts:
         return fit_language(pa.array([], pa.large_string()), [])
+    wanted = max(min(SAMPLE_A_LANGUAGE, SAMPLE_TEXTS // len(counts)), 1)
     # a hash range that holds about twice the wanted number
     share = F.create_map(*[x for k, n in counts.items()
-                           for x in (F.lit(k), F.lit(min(1.0, 2 * SAMPLE_A_LANGUAGE / n + 0.001)))])
-    near = labelled.where((F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)) < share[F.col("label")])
-    rows = balanced_sample(near, SAMPLE_A_LANGUAGE, SAMPLE_BYTES).orderBy("label", "place").collect()
+                           for x in (F.lit(k), F.lit(min(1.0, (2 * wanted + 50) / n)))])
+    near = labelled.where((F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)) < share[F.col("label")])
+    rows = balanced_sample(near, wanted, SAMPLE_BYTES).orderBy("label", "place").collect()
     return fit_language(pa.array([r.text for r in rows], pa.large_string()), [r.label for r in rows])
 
 
@@ -143,7 +147,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_column))
-            for low, high in slices(texts, 1 << 20):
+            for low, high in slices(texts, 1 << 20, BATCH_TEXTS):
                 found, score, close = shared.value.predict(texts.slice(low, high - low))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(low, high - low).columns, found, pa.array(score, pa.float64()), pa.array(close)],

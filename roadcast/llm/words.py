@@ -59,12 +59,13 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, (bounds - bounds[0]).astype(np.int64)
 
 
-def slices(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
-    """Row ranges of a column that hold about ``limit`` bytes of text each, or one longer text."""
+def slices(column: pa.Array, limit: int = 1 << 21, rows: int | None = None) -> Iterator[tuple[int, int]]:
+    """Row ranges of a column that hold about ``limit`` bytes of text each, or one longer text, and ``rows`` at most."""
     _, bounds = text_bytes(column)
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + limit, "right")) - 1)
+        high = min(high, low + rows) if rows else high
         yield low, high
         low = high
 
