@@ -2,9 +2,9 @@
 
 A document's signature is two small collections of keys, each key made of a few minhashes. A table key is
 any pair of one key from either collection, so m keys a side serve m * m tables: the minhashes to compute
-grow with the square root of the number of tables. Documents that share a table key form clusters of
-candidates. Inside a cluster every pair is compared on full sets, in blocks of bounded size, and only
-enough confirmed links are kept to connect what belongs together.
+grow with the square root of the number of tables. Documents that share a table key are candidates. Each is
+first compared with the first document of its tables, on full sets. That joins most copies into groups;
+then only documents of a table that are in different groups are compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.llm.columns import free_name
@@ -152,19 +152,65 @@ def _link_block(percent: int):
     return run
 
 
-def _candidate_clusters(classes: DataFrame, sides: int) -> DataFrame:
-    """Documents that are connected by shared table keys: ``node`` and ``component``."""
-    keys = classes.select("id", F.posexplode("keys").alias("place", "key"))
+def _tables(classes: DataFrame, sides: int) -> DataFrame:
+    """The documents of every table key (``pair``) that several share: ``id``, ``n_shingles``, ``first``, ``n``."""
+    keys = classes.select("id", "n_shingles", F.posexplode("keys").alias("place", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = (keys.join(shared, "key", "left_semi").groupBy("id")
+    found = (keys.join(shared, "key", "left_semi").groupBy("id", "n_shingles")
              .agg(F.collect_list(F.when(F.col("place") < sides, F.col("key"))).alias("one"),
                   F.collect_list(F.when(F.col("place") >= sides, F.col("key"))).alias("two")))
-    tables = (found.select("id", "two", F.explode("one").alias("one"))
-              .select("id", "one", F.explode("two").alias("two"))
-              .select("id", F.xxhash64("one", "two").alias("pair")))
+    tables = (found.select("id", "n_shingles", "two", F.explode("one").alias("one"))
+              .select("id", "n_shingles", "one", F.explode("two").alias("two"))
+              .select("id", "n_shingles", F.xxhash64("one", "two").alias("pair")))
     first = tables.groupBy("pair").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    edges = tables.join(first, "pair").where("id != first").select("id", "first").distinct()
-    return connected_components(edges, "id", "first")
+    return stored(tables.join(first, "pair"), "tables")
+
+
+def _blocks(where: Column | None = None) -> Column:
+    """How many blocks the documents of a group need, or those that meet a condition."""
+    shingles = F.col("n_shingles") if where is None else F.when(where, F.col("n_shingles"))
+    return F.ceil(F.greatest(F.count(shingles) / BLOCK_DOCS, F.coalesce(F.sum(shingles), F.lit(0)) / BLOCK_SHINGLES))
+
+
+def _with_first(tables: DataFrame) -> DataFrame:
+    """Blocks in which each document meets the first document of every table that it is in."""
+    met = tables.where("id != first").select("id", "n_shingles", "first").distinct()
+    sizes = met.groupBy("first").agg(_blocks().alias("blocks"))
+    others = met.join(sizes, "first").select("id", F.col("first").alias("table"),
+                                             F.pmod(F.xxhash64("id"), F.col("blocks")).alias("low"))
+    firsts = sizes.select(F.col("first").alias("id"), F.col("first").alias("table"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("low"))
+    return others.unionByName(firsts).withColumn("high", F.col("low"))
+
+
+def _with_others(tables: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks for the tables whose documents are not all in one group yet.
+
+    The largest group of a table is not compared with itself. Tables with the same documents are compared once.
+    """
+    grouped = tables.where("n > 2").join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "n_shingles", "pair", F.coalesce("component", "id").alias("group"))
+    kinds = grouped.groupBy("pair", "group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    open_tables = (kinds.groupBy("pair").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.sum("n").alias("n"),
+                                             F.count("*").alias("kinds"), F.bit_xor("ids").alias("ids"))
+                   .where("kinds > 1").groupBy("n", "ids", "main").agg(F.min("pair").alias("pair")))
+    members = stored(grouped.join(open_tables.select("pair", "main"), "pair").select(
+        "id", "n_shingles", F.col("pair").alias("table"), (F.col("group") == F.col("main")).alias("main")), "open_tables")
+    sizes = members.groupBy("table").agg(_blocks(~F.col("main")).alias("rest"), _blocks(F.col("main")).alias("mains"))
+    place = F.xxhash64("id")
+    block = F.when(F.col("main"), F.col("rest") + F.pmod(place, F.col("mains"))).otherwise(F.pmod(place, F.col("rest")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rest") + F.col("mains") - 1))
+    return (members.join(sizes, "table").withColumn("block", block).withColumn("other", other)
+            .where("block != other and least(block, other) < rest")
+            .select("id", "table", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+
+def _links(texts: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between the documents of each block."""
+    blocks = stored(blocks, "blocks")
+    sets = texts.join(blocks, "id", "left_semi").mapInArrow(releasing(full_sets), "id long, shingles binary")
+    return (sets.join(blocks, "id").groupBy("table", "low", "high")
+            .applyInArrow(_link_block(percent), "left long, right long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -186,23 +232,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     same = ["n_shingles", "digest1", "digest2"]
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy(*same)
                .agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")))
-    clusters = _candidate_clusters(classes, sides)
-    lengths = classes.select(F.col("id").alias("node"), "n_shingles")
-    sizes = clusters.join(lengths, "node").groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = stored(clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks",
-                                                             block.alias("block")), "clusters")
-    sets = (texts.join(placed, "id", "left_semi")
-            .mapInArrow(releasing(full_sets), "id long, shingles binary"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    compared = (sets.join(placed, "id").withColumn("other", other)
-                .where("blocks = 1 or block != other")
-                .select("id", "shingles", "component", F.least("block", "other").alias("low"),
-                        F.greatest("block", "other").alias("high")))
-    links = (compared.groupBy("component", "low", "high")
-             .applyInArrow(_link_block(percent), "left long, right long"))
-    groups = connected_components(links, "left", "right")
+    tables = _tables(classes, sides)
+    near_first = connected_components(_links(texts, _with_first(tables), percent), "left", "right")
+    more = _links(texts, _with_others(tables, near_first), percent)
+    groups = connected_components(more.unionByName(near_first.toDF("left", "right")), "left", "right")
     members = (classes.select(*same, "id").join(groups, F.col("id") == F.col("node"), "left")
                .select(*same, F.coalesce("component", "id").alias("component_id")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
