@@ -3,8 +3,9 @@
 A document's signature is two small collections of keys, each key made of a few minhashes. A table key is
 any pair of one key from either collection, so m keys a side serve m * m tables: the minhashes to compute
 grow with the square root of the number of tables. Documents that share a table key are candidates. Each is
-first compared with the first document of its tables, on full sets. That joins most copies into groups;
-then only documents of a table that are in different groups are compared, in blocks of bounded size.
+compared on full sets with the first document of its tables, in blocks of bounded size that also compare
+their other documents. That joins most copies into groups; where one block can't hold all documents of a
+table, those of different groups are then compared across blocks.
 """
 
 from __future__ import annotations
@@ -152,8 +153,11 @@ def _link_block(percent: int):
     return run
 
 
-def _tables(classes: DataFrame, sides: int) -> DataFrame:
-    """The documents of every table key (``pair``) that several share: ``id``, ``n_shingles``, ``first``, ``n``."""
+def _neighbourhoods(classes: DataFrame, sides: int) -> DataFrame:
+    """Each document ``first`` that is the smallest of a table, with the documents of all such tables.
+
+    Any two documents that share a table key are in one neighbourhood. Returns ``id``, ``n_shingles`` and ``first``.
+    """
     keys = classes.select("id", "n_shingles", F.posexplode("keys").alias("place", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     found = (keys.join(shared, "key", "left_semi").groupBy("id", "n_shingles")
@@ -163,7 +167,7 @@ def _tables(classes: DataFrame, sides: int) -> DataFrame:
               .select("id", "n_shingles", "one", F.explode("two").alias("two"))
               .select("id", "n_shingles", F.xxhash64("one", "two").alias("pair")))
     first = tables.groupBy("pair").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return stored(tables.join(first, "pair"), "tables")
+    return stored(tables.join(first, "pair").select("id", "n_shingles", "first").distinct(), "neighbourhoods")
 
 
 def _blocks(where: Column | None = None) -> Column:
@@ -172,44 +176,42 @@ def _blocks(where: Column | None = None) -> Column:
     return F.ceil(F.greatest(F.count(shingles) / BLOCK_DOCS, F.coalesce(F.sum(shingles), F.lit(0)) / BLOCK_SHINGLES))
 
 
-def _with_first(tables: DataFrame) -> DataFrame:
-    """Blocks in which each document meets the first document of every table that it is in."""
-    met = tables.where("id != first").select("id", "n_shingles", "first").distinct()
-    sizes = met.groupBy("first").agg(_blocks().alias("blocks"))
-    others = met.join(sizes, "first").select("id", F.col("first").alias("table"),
-                                             F.pmod(F.xxhash64("id"), F.col("blocks")).alias("low"))
-    firsts = sizes.select(F.col("first").alias("id"), F.col("first").alias("table"),
+def _with_first(near: DataFrame) -> DataFrame:
+    """Blocks in which the documents of a neighbourhood meet its first document."""
+    sizes = near.groupBy("first").agg(_blocks().alias("blocks"))
+    others = near.where("id != first").join(sizes, "first").select(
+        "id", "first", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("low"))
+    firsts = sizes.select(F.col("first").alias("id"), "first",
                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("low"))
     return others.unionByName(firsts).withColumn("high", F.col("low"))
 
 
-def _with_others(tables: DataFrame, groups: DataFrame) -> DataFrame:
-    """Blocks for the tables whose documents are not all in one group yet.
+def _with_others(near: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks for neighbourhoods of several blocks whose documents are not all in one group yet.
 
-    The largest group of a table is not compared with itself. Tables with the same documents are compared once.
+    The largest group of a neighbourhood is not compared with itself.
     """
-    grouped = tables.where("n > 2").join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "n_shingles", "pair", F.coalesce("component", "id").alias("group"))
-    kinds = grouped.groupBy("pair", "group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-    open_tables = (kinds.groupBy("pair").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.sum("n").alias("n"),
-                                             F.count("*").alias("kinds"), F.bit_xor("ids").alias("ids"))
-                   .where("kinds > 1").groupBy("n", "ids", "main").agg(F.min("pair").alias("pair")))
-    members = stored(grouped.join(open_tables.select("pair", "main"), "pair").select(
-        "id", "n_shingles", F.col("pair").alias("table"), (F.col("group") == F.col("main")).alias("main")), "open_tables")
-    sizes = members.groupBy("table").agg(_blocks(~F.col("main")).alias("rest"), _blocks(F.col("main")).alias("mains"))
+    large = near.groupBy("first").agg(_blocks().alias("blocks")).where("blocks > 1").select("first")
+    grouped = near.join(large, "first").join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "n_shingles", "first", F.coalesce("component", "id").alias("group"))
+    kinds = grouped.groupBy("first", "group").agg(F.count("*").alias("n"))
+    split = kinds.groupBy("first").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("kinds"))
+    members = stored(grouped.join(split.where("kinds > 1"), "first").select(
+        "id", "n_shingles", "first", (F.col("group") == F.col("main")).alias("main")), "split")
+    sizes = members.groupBy("first").agg(_blocks(~F.col("main")).alias("rest"), _blocks(F.col("main")).alias("mains"))
     place = F.xxhash64("id")
     block = F.when(F.col("main"), F.col("rest") + F.pmod(place, F.col("mains"))).otherwise(F.pmod(place, F.col("rest")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rest") + F.col("mains") - 1))
-    return (members.join(sizes, "table").withColumn("block", block).withColumn("other", other)
+    return (members.join(sizes, "first").withColumn("block", block).withColumn("other", other)
             .where("block != other and least(block, other) < rest")
-            .select("id", "table", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+            .select("id", "first", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
 
 def _links(texts: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between the documents of each block."""
     blocks = stored(blocks, "blocks")
     sets = texts.join(blocks, "id", "left_semi").mapInArrow(releasing(full_sets), "id long, shingles binary")
-    return (sets.join(blocks, "id").groupBy("table", "low", "high")
+    return (sets.join(blocks, "id").groupBy("first", "low", "high")
             .applyInArrow(_link_block(percent), "left long, right long"))
 
 
@@ -232,9 +234,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     same = ["n_shingles", "digest1", "digest2"]
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy(*same)
                .agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")))
-    tables = _tables(classes, sides)
-    near_first = connected_components(_links(texts, _with_first(tables), percent), "left", "right")
-    more = _links(texts, _with_others(tables, near_first), percent)
+    near = _neighbourhoods(classes, sides)
+    near_first = connected_components(_links(texts, _with_first(near), percent), "left", "right")
+    more = _links(texts, _with_others(near, near_first), percent)
     groups = connected_components(more.unionByName(near_first.toDF("left", "right")), "left", "right")
     members = (classes.select(*same, "id").join(groups, F.col("id") == F.col("node"), "left")
                .select(*same, F.coalesce("component", "id").alias("component_id")))
