@@ -14,6 +14,7 @@ from roadcast.session import read_table_stream
 from roadcast.sources.topics import mirror_table, read_topic_stream
 from roadcast.streaming import monitors as M
 from roadcast.streaming import zone_tables as Z
+from roadcast.streaming.ingest import start_ingest_stream
 from tests.compare import assert_same
 
 
@@ -217,6 +218,26 @@ def test_busy_topic_is_spread_over_files(spark, sf001):
                 decode.topic_points(messages, zones).toPandas())
 
 
+def test_published_messages_share_files(spark, tmp_path):
+    """Fetch ids lie far apart, and there are more tasks than a topic needs files."""
+    zones = spark.createDataFrame([("north", "1,2,3,4", "t.north")], "zone string, bbox string, topic string")
+    landing, topics = str(tmp_path / "landing"), str(tmp_path / "topics")
+    spark.range(200).selectExpr(
+        "xxhash64(id) AS fetch_id", "'north' AS zone", "timestamp_seconds(id) AS polled_at", "200 AS status",
+        "'[]' AS body", "string(null) AS error", "timestamp_seconds(id) AS landed_at").write.parquet(landing)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start_ingest_stream(spark, landing, zones, topics, str(tmp_path / "ingest")).awaitTermination()
+        Z.start_record_stream(read_topic_stream(spark, topics), str(tmp_path / "tables"), str(tmp_path / "ck")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for path in (topics, str(tmp_path / "tables" / Z.RECORDS_DIR)):
+        found = spark.read.parquet(path)
+        assert found.count() == 200
+        assert found.select(F.input_file_name()).distinct().count() <= 8
+
+
 def test_record_batch_that_runs_again_adds_nothing(spark, sf0001):
     messages = spark.read.parquet(f"{sf0001}/messages.parquet")
     run = RunFolders(spark, "test_replay")
