@@ -3,8 +3,8 @@
 Cells are ``floor(degrees / cell)`` on both axes. Counting is done with grouped
 aggregates (partial aggregation absorbs hot cells); iterative algorithms
 (connected components, k-means) run as repeated joins and aggregates whose
-intermediate tables are checkpointed to the shared checkpoint folder to cut
-lineage between iterations.
+intermediate tables are stored in the shared folder, so that no iteration
+computes the earlier ones again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from roadcast.functions.geo import cell_index
 from roadcast.functions.timeutil import utc_date
 from roadcast.operators.components import connected_components
 from roadcast.operators.observations import OBS_KEY, nonnull_sum, top_k
-from roadcast.session import shared_dir, stored
+from roadcast.session import stored
 
 DEFAULT_CELL = 0.01
 POINT_COLUMNS = ["zone", "polled_at", "item_pos", "type", "incident_id", "icon_category", "magnitude_of_delay",
@@ -70,12 +70,6 @@ def approx_heavy_cells(points: DataFrame, cell: float = DEFAULT_CELL, phi: float
     return counts.where(F.col("est_points") >= F.lit(phi) * total)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing to the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def incident_clusters(points: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """Connected components of a zone-day's incidents linked by shared grid cells.
 
@@ -112,21 +106,21 @@ def hotspot_kmeans(points: DataFrame, k: int = 5, tolerance: float = 1e-7) -> Da
     """Per zone, ``k`` congestion areas found by Lloyd's iterations on observation line centres until they settle.
 
     Start centroids are the ``k`` centres with the smallest hash of the
-    observation key (deterministic). Each iteration attaches the zone's k
-    centroids to every centre as one small array (a broadcast join), picks the
-    nearest in place, and averages per (zone, cluster) with a partial aggregate. The centroid table is bounded by
-    zones times k. Output: one row per zone and cluster with its centroid,
+    observation key (deterministic). The centres are written once. Each iteration attaches the zone's k
+    centroids to every centre as one small array (always a broadcast join, so the centres are never
+    shuffled again), picks the nearest in place, and averages per (zone, cluster) with a partial aggregate.
+    The centroid table is bounded by zones times k. Output: one row per zone and cluster with its centroid,
     observation count and total delay.
     """
-    centres = _checkpointed(line_centres(points).withColumn("_h", F.xxhash64(*OBS_KEY)))
-    seeds = top_k(centres, ["zone"], [F.asc("_h"), F.asc("polled_at"), F.asc("item_pos")], k,
+    centres = stored(line_centres(points), "line_centres")
+    seeds = top_k(centres, ["zone"], [F.xxhash64(*OBS_KEY).asc(), F.asc("polled_at"), F.asc("item_pos")], k,
                   rank_name="cluster")
-    cent = _checkpointed(seeds.select("zone", "cluster", F.col("x").alias("cx"), F.col("y").alias("cy")))
+    cent = stored(seeds.select("zone", "cluster", F.col("x").alias("cx"), F.col("y").alias("cy")), "centroids", "none")
 
     def assign(cent_df: DataFrame) -> DataFrame:
         # one row per zone holding its k centroids; bounded by catalog size times k
         arrays = cent_df.groupBy("zone").agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("_c"))
-        with_c = centres.join(arrays, "zone")
+        with_c = centres.join(F.broadcast(arrays), "zone")
         dist = F.transform("_c", lambda c: F.struct(
             ((F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2).alias("d"), c["cluster"].alias("cluster")))
         return with_c.withColumn("cluster", F.array_min(dist)["cluster"]).drop("_c")
@@ -137,7 +131,7 @@ def hotspot_kmeans(points: DataFrame, k: int = 5, tolerance: float = 1e-7) -> Da
         moved = cent.join(new, ["zone", "cluster"], "left").select(
             "zone", "cluster", F.coalesce("nx", "cx").alias("nx"), F.coalesce("ny", "cy").alias("ny"),
             "cx", "cy")
-        moved = _checkpointed(moved)
+        moved = stored(moved, "centroids", "none")
         shift = moved.select(F.max(F.greatest(F.abs(F.col("nx") - F.col("cx")),
                                               F.abs(F.col("ny") - F.col("cy"))))).first()[0]
         cent = moved.select("zone", "cluster", F.col("nx").alias("cx"), F.col("ny").alias("cy"))
