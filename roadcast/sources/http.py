@@ -1,6 +1,6 @@
 """HTTP polling of the incident service, distributed over Spark tasks.
 
-``http_fetch`` sends one GET per request row from inside ``mapInPandas``: the
+``http_fetch`` sends one GET per request row from inside ``mapInArrow``: the
 requests are spread over ``concurrency`` partitions, each partition opens one
 session, and every failure becomes a row (status, body, error) instead of an
 exception, so one zone's outage never fails the job. The transport is an
@@ -24,6 +24,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -43,6 +44,9 @@ RESPONSE_FIELDS = StructType([
 
 Transport = Callable[[dict], tuple]
 
+# Requests that a task sends before it passes their answers on; it holds no more answers than these.
+ANSWERS_AT_ONCE = 64
+
 
 class ServiceTransport:
     """GET against the live service with a timeout; the key is appended here only."""
@@ -92,20 +96,26 @@ def _missing(value) -> bool:
     return value is None or (isinstance(value, float) and value != value)
 
 
-def _fetch_batches(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                try:
-                    status, body, error = transport(row)
-                except Exception as exc:
-                    status, body, error = None, None, type(exc).__name__
-                out.append({"fetch_id": row["fetch_id"], "zone": row["zone"], "polled_at": row["polled_at"],
-                            "status": None if _missing(status) else int(status),
-                            "body": None if _missing(body) else body, "error": None if _missing(error) else error,
-                            "landed_at": pd.Timestamp.now(tz="UTC")})
-            yield pd.DataFrame(out, columns=RESPONSE_FIELDS.fieldNames())
+def _fetch_batches(transport: Transport) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def answer(row: dict) -> dict:
+        try:
+            status, body, error = transport(row)
+        except Exception as exc:
+            status, body, error = None, None, type(exc).__name__
+        return {"status": None if _missing(status) else int(status), "body": None if _missing(body) else body,
+                "error": None if _missing(error) else error, "landed_at": pd.Timestamp.now(tz="UTC").to_pydatetime()}
+
+    answers = pa.schema([("status", pa.int32()), ("body", pa.string()), ("error", pa.string()),
+                         ("landed_at", pa.timestamp("us", tz="UTC"))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ANSWERS_AT_ONCE):
+                sent = batch.slice(start, ANSWERS_AT_ONCE)
+                got = pa.RecordBatch.from_pylist([answer(row) for row in sent.to_pylist()], schema=answers)
+                yield pa.RecordBatch.from_arrays(
+                    [*(sent.column(name) for name in ("fetch_id", "zone", "polled_at")), *got.columns],
+                    names=RESPONSE_FIELDS.fieldNames())
     return run
 
 
@@ -117,8 +127,7 @@ def http_fetch(requests: DataFrame, transport: Transport, concurrency: int = 8)
     ship_package(requests.sparkSession)
     reqs = requests.withColumn("fetch_id", F.xxhash64("zone", "polled_at", "url"))
     reqs = reqs.repartition(concurrency)
-    out = reqs.mapInPandas(_fetch_batches(transport), RESPONSE_FIELDS)
-    return out.withColumn("status", F.col("status").cast("int"))
+    return reqs.mapInArrow(_fetch_batches(transport), RESPONSE_FIELDS)
 
 
 def land(responses: DataFrame, landing_dir: str) -> None:

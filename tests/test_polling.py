@@ -1,7 +1,9 @@
 """Request building, the partitioned fetch and the polling stream source, without network access."""
 
 import os
+from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roadcast.operators import ingest
@@ -53,6 +55,22 @@ def test_fetch_never_raises_and_keeps_each_request(spark):
     assert len(failed) == 2 and all(r.error == "TimeoutError" for r in failed)
 
 
+def test_answers_are_passed_on_while_requests_remain():
+    sent = []
+
+    def transport(row):
+        sent.append(row["url"])
+        return 200, "[]", None
+
+    at = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    requests = pa.RecordBatch.from_pylist([{"fetch_id": i, "zone": "z", "polled_at": at, "url": f"u{i}"} for i in range(1000)])
+    answers = H._fetch_batches(transport)(iter([requests]))
+    first = next(answers)
+    assert len(sent) == first.num_rows <= H.ANSWERS_AT_ONCE
+    rows = first.to_pylist() + [row for part in answers for row in part.to_pylist()]
+    assert [row["fetch_id"] for row in rows] == list(range(1000)) and len(sent) == 1000
+
+
 def test_replayed_fetch_matches_recorded_outcomes(spark, sf001):
     landed = http_plans.run_http_fetch(spark, sf001)
     responses = spark.read.parquet(os.path.join(sf001, "responses.parquet"))
