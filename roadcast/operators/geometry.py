@@ -19,11 +19,19 @@ from roadcast.sources.catalog import valid_boxes
 
 # Cell size, in degrees, of the grid that pre-matches vertices to zone boxes.
 MATCH_CELL_DEGREES = 1.0
+# Point rows that one task groups by observation, on average.
+ROWS_PER_TASK = 250_000
 
 
 def _by_observation(points: DataFrame) -> DataFrame:
-    """Hash-partition point rows by observation so per-vertex and per-line steps share it."""
-    return points.repartition(*OBS_KEY)
+    """Hash-partition point rows by observation so per-vertex and per-line steps share it.
+
+    The steps hold their groups in memory side by side. The number of partitions therefore follows the number of
+    rows: point rows compress so well that partitions of a usual size in bytes hold millions of them. The number for
+    a small table is left to Spark.
+    """
+    tasks = points.count() // ROWS_PER_TASK
+    return points.repartition(tasks + 1, *OBS_KEY) if tasks else points.repartition(*OBS_KEY)
 
 
 def geometry_rebuild(points: DataFrame) -> DataFrame:
