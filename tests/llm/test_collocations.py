@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roadcast.llm import collocations as C
@@ -69,6 +70,17 @@ def test_empty_tables_and_extra_columns(spark):
     assert C.find_collocations(df.limit(0)).count() == 0
 
 
+def test_candidates_can_reach_the_support(spark):
+    # eight shards of one partition each: "a b" fills one shard's part of 30, "c d" has 30 in one, "e f" 4 or 3 in each
+    texts = [(k, "e f. " * (4 if k < 6 else 3) + ("a b. " * 4 + "c d. " * 30 if k == 2 else "")) for k in range(8)]
+    docs = spark.createDataFrame(texts, "k int, text string").repartitionByRange(8, "k").select(
+        "text", F.lit("en").alias("lang"))
+    assert docs.select(F.spark_partition_id()).distinct().count() == 8
+    phrases = C._Phrases(pa.array(["c d. e f"]), pa.array(["en"]))
+    want = phrases.of_size(2)[1].view(np.int64).tolist()
+    assert sorted(r.key for r in C._mine(docs, 30, (2,), None).collect()) == sorted(want)
+
+
 def test_filter_keeps_every_member(spark):
     hashes = spark.range(3000).select(F.xxhash64("id").alias("h"))
     member = np.array([r.h for r in hashes.collect()], np.int64).view(np.uint64)
