@@ -89,6 +89,23 @@ def test_compaction_keeps_rows_and_settles(spark):
     assert same_rows(tables.read(spark).select("k", "text"), want)
 
 
+def test_many_small_files_are_not_opened_one_by_one(spark):
+    rows = spark.range(80).select(F.when(F.col("id") % 2 == 0, "a b%20c").otherwise("é=1").alias("name"), "id",
+                                  F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") / 2).cast("int")).alias("day"))
+    tables = DayTables(RunFolders(spark, "test_many_files").tables, rows.select("id").schema)
+    for _ in range(3):
+        tables.append(rows, F.col("name"), F.col("day"))
+    assert tables.files(spark).count() == 240
+    spark.sparkContext.setJobGroup("read", "read")
+    found = tables.read(spark)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("read") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 80
+    once = rows.select("id", F.col("name").alias("table_name"))
+    assert same_rows(found.select("id", "table_name"), once.unionByName(once).unionByName(once))
+
+
 def test_interrupted_compaction_changes_nothing(spark, monkeypatch):
     rows = spark.range(10).select(F.lit("t").alias("name"), "id")
     tables = DayTables(RunFolders(spark, "test_interrupted").tables, rows.select("id").schema)
