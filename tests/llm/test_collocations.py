@@ -87,6 +87,9 @@ def test_filter_keeps_every_member(spark):
     passed = hash_filter(hashes, "h", 20)
     assert passed(member).all()
     assert passed(member * np.uint64(3)).mean() < 0.02
+    few, twice = (hash_filter(hashes, "h", 15, twice=t) for t in (False, True))
+    assert twice(member).all()
+    assert twice(member * np.uint64(3)).mean() < 0.5 * few(member * np.uint64(3)).mean()
 
 
 def test_corpus(spark, data_dir):
