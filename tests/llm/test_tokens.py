@@ -59,6 +59,14 @@ def test_coder_needs_less_room_than_zlib(data_dir):
     assert len(encode_ids(ids)) < len(zlib.compress(ids.astype("<u2").tobytes()))
 
 
+def test_coder_predicts_from_all_blocks():
+    # made-up ids that repeat after three blocks
+    ids = np.tile(np.random.default_rng(5).integers(0, 1000, 3 * 1024), 40)
+    coded = encode_ids(ids)
+    assert (decode_ids(coded) == ids).all()
+    assert len(coded) * 8 < len(ids)
+
+
 def test_corpus_places_and_checksums(spark, data_dir):
     docs = pq.read_table(os.path.join(data_dir, "documents.parquet"), columns=["doc_id", "text"]).sort_by("doc_id")
     want, start = [], 0
