@@ -61,6 +61,7 @@ def _learn(table: np.ndarray) -> np.ndarray:
     before = np.zeros_like(table)
     before[:, 2:] = table[:, :-2]
     places, last = _pair(before, last).ravel(), last.ravel()
+    del before  # as large as all ids
     after_two = _guesses(places, ids, _PAIRS)
     left = np.where(after_two > 0, after_two // _SHARES, -1).take(places) != ids
     last, rest = last[left], ids[left]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.llm.id_coder import decode_ids, encode_ids
+from roadcast.llm.memory import release_memory
 from roadcast.llm.tokens import encoder, tokenizer_path
 from roadcast.llm.words import slice_binary, slices
 from roadcast.session import ship_package
@@ -24,6 +25,7 @@ _SEGMENT = "docs binary, counts binary, coded binary"
 
 
 def _segment(docs: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
+    release_memory()  # what tokenising has freed, before the coder needs its own
     places = np.array([-(1 << 63) if d is None else d for d in docs], "<i8")
     counts = np.array([len(x) // 4 for x in ids], "<i8")
     coded = encode_ids(np.frombuffer(b"".join(ids), "<u4"))
@@ -45,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, ids, size = [], [], 0
         for batch in batches:
-            for low, high in slices(batch.column(1), 1 << 20):
+            for low, high in slices(batch.column(1), 4 << 20):
                 part = batch.slice(low, high - low)
                 waiting += part.column(0).to_pylist()
                 new = [x + end for x in encoder(tokenizer).encode(part.column(1).to_pylist())]

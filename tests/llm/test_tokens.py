@@ -1,12 +1,14 @@
 """Token ids, their coder, token files and packing: exact round trips and counts."""
 
 import os
+import random
+import time
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from roadcast.llm.id_coder import LARGEST_ID, decode_ids, encode_ids
 from roadcast.llm.packing import GROUPS, _long_pieces, pack_documents, plan_sequences
@@ -32,6 +34,39 @@ def test_joined_words_give_the_ids_of_whole_texts(data_dir):
     assert PieceEncoder(tokenizer_path()).encode(texts) == _ids(texts)
 
 
+def test_words_are_cut_only_where_the_tokenizer_cuts():
+    draw = random.Random(3)
+    parts = ["a", "The", "'s", "'", "'ll", " ", "  ", "\n", "\t", "\r\n", "12", ",", "(", "_", "é", "ß", "日", "の", "\u3000", "\xa0",
+             "\u2009", "\x85", "…", "٣", "½", "\x1c", "\x00", "\x7f", "😀", "e\u0301", "д", "ÿ", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    assert PieceEncoder(tokenizer_path()).encode(texts) == _ids(texts)
+
+
+def test_other_tokenizers_get_whole_texts(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    tokenizer.save(str(tmp_path / "prefix.json"))
+    texts = ["one, two", "(three)"]
+    want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert PieceEncoder(str(tmp_path / "prefix.json")).encode(texts) == want
+
+
+def test_known_words_cost_a_small_part_of_tokenising():
+    # made-up words in random order
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghij", k=draw.randint(3, 10))) for _ in range(30_000)]
+    texts = [" ".join(draw.choices(words, k=500)) for _ in range(400)]
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path()), PieceEncoder(tokenizer_path())
+    encoder.encode(texts)
+
+    def seconds(encode):
+        start = time.process_time()
+        encode(texts)
+        return time.process_time() - start
+
+    assert 8 * min(seconds(encoder.encode) for _ in range(3)) < seconds(tokenizer.encode_batch_fast)
+
+
 @pytest.mark.parametrize("make", [lambda r: [], lambda r: [LARGEST_ID] * 1500, lambda r: r.integers(0, 50257, 5000),
                                   lambda r: r.integers(0, 4, 70000), lambda r: np.repeat(r.integers(0, LARGEST_ID, 900), 5)])
 def test_coder_round_trip(make):
